@@ -55,8 +55,17 @@ def squared_distance(coords: Sequence[Column], center: Sequence[float], folded:
     return total
 
 
+# Above this many center coordinates (k x d) the centers travel as one array literal
+# evaluated by higher-order functions; below it each distance is written out, which
+# code generation compiles into straight-line arithmetic.
+UNROLL_LIMIT = 64
+
+
 def nearest_center(coords: Sequence[Column], centers: Sequence[tuple[int, Sequence[float]]], folded: bool = False) -> Column:
     """Struct (d, c): the smallest squared distance and its cluster id, ties to the lowest id."""
+    centers = sorted(centers, key=lambda t: t[0])
+    if len(centers) * len(coords) > UNROLL_LIMIT:
+        return _nearest_center_array(coords, centers, folded)
     candidates = [
         F.struct(squared_distance(coords, center, folded).alias("d"), F.lit(int(cid)).alias("c"))
         for cid, center in sorted(centers, key=lambda t: t[0])
@@ -64,3 +73,18 @@ def nearest_center(coords: Sequence[Column], centers: Sequence[tuple[int, Sequen
     if len(candidates) == 1:
         return candidates[0]
     return F.array_min(F.array(*candidates))
+
+
+def _nearest_center_array(coords: Sequence[Column], centers: Sequence[tuple[int, Sequence[float]]], folded: bool) -> Column:
+    point = F.array(*coords)
+    matrix = F.lit([[abs(float(v)) if folded else float(v) for v in c] for _, c in centers])
+    ids = F.lit([int(cid) for cid, _ in centers])
+    if folded:
+        point = F.transform(point, lambda x: F.abs(x))
+
+    def dist(center: Column) -> Column:
+        sq = F.zip_with(point, center, lambda a, b: (a - b) * (a - b))
+        return F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v)
+
+    dists = F.transform(matrix, dist)
+    return F.array_min(F.zip_with(dists, ids, lambda d, c: F.struct(d.alias("d"), c.alias("c"))))

@@ -32,7 +32,7 @@ from ledgerkit.functions.vectors import (
     nearest_center,
     squared_distance,
 )
-from ledgerkit.session import checkpoint_root
+from ledgerkit.session import work_dir
 
 Centers = list  # list of (cluster_id, [coordinates]) sorted by id
 
@@ -116,14 +116,17 @@ def point_coords(points: DataFrame, dim: int, id_col: str | None = "point_id", f
     return valid.select(*keep, *[F.col(features)[j].cast("double").alias(x) for j, x in enumerate(coord_names(dim))])
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back, cutting its lineage.
+def materialize(df: DataFrame, name: str = "points") -> DataFrame:
+    """Write ``df`` as a Parquet table below the checkpoint folder and read it back.
 
-    A lost executor then costs a re-read of the written files, not a rerun of
-    the scan and the deduplication.
+    This cuts the lineage: a lost executor costs a re-read of the written files,
+    not a rerun of the scan and the deduplication, and every later pass reads
+    only the columns it needs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- assignment
