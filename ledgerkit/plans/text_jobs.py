@@ -293,3 +293,39 @@ def load_landing(lines: DataFrame, target: str) -> DataFrame:
 
 def run_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_landing(read_raw_lines(spark, data_dir), work_dir(spark, "landing"))
+
+
+# ---------------------------------------------------------------- DuckDB statements over raw_lines
+
+_I, _A = landing.sql_is_integer, landing.sql_is_amount
+
+COUNTRY_RANGE_REPORT_SQL = f"""
+SELECT CAST(f0 AS BIGINT) AS cust_id, 1 AS one FROM ({landing.sql_fields('Customers', 4)})
+WHERE {_I('f0')} AND {_I('f3')} AND CAST(f3 AS INTEGER) BETWEEN 2 AND 6"""
+
+CUSTOMER_TOTALS_REPORT_SQL = f"""
+SELECT CAST(f1 AS BIGINT) AS cust_id, count(*) AS num_txns, sum(CAST(f2 AS DECIMAL(18,2))) AS total_sum
+FROM ({landing.sql_fields('Transactions', 3)}) WHERE {_I('f1')} AND {_A('f2')} GROUP BY CAST(f1 AS BIGINT)"""
+
+_TXN_LINES = landing.sql_fields("Transactions", 4, "AND NOT contains(path, 'Customers')")
+
+CUSTOMER_SUMMARY_REPORT_SQL = f"""
+WITH c AS (SELECT path, line_no, CAST(f0 AS BIGINT) AS cust_id, p[2] AS name, CAST(f4 AS DECIMAL(18,2)) AS salary
+           FROM ({landing.sql_fields('Customers', 5)}) WHERE {_I('f0')} AND {_A('f4')}),
+first_row AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cust_id ORDER BY path, line_no) AS rn FROM c)
+              WHERE rn = 1),
+t AS (SELECT CAST(f1 AS BIGINT) AS cust_id, CAST(f2 AS DECIMAL(18,2)) AS total, CAST(f3 AS INTEGER) AS num_items
+      FROM ({_TXN_LINES}) WHERE {_I('f1')} AND {_A('f2')} AND {_I('f3')}),
+stats AS (SELECT cust_id, count(*) AS n, sum(total) AS s, min(num_items) AS m FROM t GROUP BY cust_id)
+SELECT f.cust_id, f.name, f.salary, coalesce(n, 0) AS num_txns, coalesce(s, 0) AS total_sum, m AS min_items
+FROM first_row f LEFT JOIN stats USING (cust_id)"""
+
+COUNTRY_SUMMARY_REPORT_SQL = f"""
+WITH c AS (SELECT path, line_no, CAST(f0 AS BIGINT) AS cust_id, CAST(f3 AS INTEGER) AS country_code
+           FROM ({landing.sql_fields('Customers', 4)}) WHERE {_I('f0')} AND {_I('f3')}),
+last_row AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cust_id ORDER BY path DESC, line_no DESC) AS rn
+             FROM c) WHERE rn = 1),
+t AS (SELECT CAST(f1 AS BIGINT) AS cust_id, CAST(f2 AS DECIMAL(18,2)) AS total
+      FROM ({_TXN_LINES}) WHERE {_I('f1')} AND {_A('f2')})
+SELECT l.country_code, count(DISTINCT t.cust_id) AS num_customers, min(t.total) AS min_total, max(t.total) AS max_total
+FROM t JOIN last_row l USING (cust_id) GROUP BY l.country_code"""

@@ -229,3 +229,66 @@ def customer_totals_raw_keys(lines: DataFrame) -> DataFrame:
         .groupBy("cust_key")
         .agg(F.count(F.lit(1)).alias("num_txns"), F.sum("total").alias("total_sum"))
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements over raw_lines
+
+_TRIM = r"regexp_replace({x}, '^[ \t\r]+|[ \t\r]+$', '', 'g')"
+_INT = r"regexp_full_match({x}, '-?[0-9]+')"
+_AMOUNT = r"regexp_full_match({x}, '-?[0-9]+(\.[0-9]{{1,2}})?')"
+
+
+def sql_fields(mark: str, n: int, extra: str = "") -> str:
+    """DuckDB: lines of paths containing ``mark`` with fields f0..f{n-1} trimmed (p holds all fields)."""
+    trimmed = ", ".join(_TRIM.format(x=f"p[{i + 1}]") + f" AS f{i}" for i in range(n))
+    return (f"SELECT path, line_no, line, p, {trimmed} FROM "
+            f"(SELECT *, string_split(line, ',') AS p FROM raw_lines WHERE contains(path, '{mark}') {extra})")
+
+
+def sql_is_integer(x: str) -> str:
+    return _INT.format(x=x)
+
+
+def sql_is_amount(x: str) -> str:
+    return _AMOUNT.format(x=x)
+
+
+SCAN_CUSTOMERS_SQL = f"""
+SELECT path, line_no, CAST(f0 AS BIGINT) AS cust_id, p[2] AS name, CAST(f2 AS INTEGER) AS age,
+       CAST(f3 AS INTEGER) AS country_code, CAST(f4 AS DECIMAL(18,2)) AS salary
+FROM ({sql_fields('Customers', 5)})
+WHERE {_INT.format(x='f0')} AND {_INT.format(x='f2')} AND {_INT.format(x='f3')} AND {_AMOUNT.format(x='f4')}"""
+
+SCAN_TRANSACTIONS_SQL = f"""
+SELECT path, line_no, CAST(f0 AS BIGINT) AS txn_id, CAST(f1 AS BIGINT) AS cust_id,
+       CAST(f2 AS DECIMAL(18,2)) AS total, CAST(f3 AS INTEGER) AS num_items
+FROM ({sql_fields('Transactions', 4)})
+WHERE {_INT.format(x='f0')} AND {_INT.format(x='f1')} AND {_AMOUNT.format(x='f2')} AND {_INT.format(x='f3')}"""
+
+SCAN_ROUTED_SQL = """
+SELECT path, line_no,
+       CASE WHEN contains(path, 'Customers') THEN 'customer' ELSE 'transaction' END AS source, line
+FROM raw_lines WHERE contains(path, 'Customers') OR contains(path, 'Transactions')"""
+
+_VECTOR = r"""(SELECT path, line_no, line,
+        list_transform(string_split({text}, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS parts
+      FROM raw_lines WHERE contains(path, '{mark}') {extra})"""
+_VECTOR_OK = r"""list_bool_and(list_transform(parts, lambda x: regexp_full_match(x, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                                                  AND isfinite(TRY_CAST(x AS DOUBLE))))"""
+
+SCAN_POINTS_SQL = f"""
+SELECT path, line_no, list_transform(parts, lambda x: CAST(x AS DOUBLE)) AS features
+FROM {_VECTOR.format(text='line', mark='Points', extra='')} WHERE {_VECTOR_OK}"""
+
+SCAN_CENTERS_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY path, line_no) AS INTEGER) AS cluster_id,
+       list_transform(parts, lambda x: CAST(x AS DOUBLE)) AS center
+FROM """ + _VECTOR.format(
+    text=r"regexp_replace(line, '^\s+|\s+$', '', 'g')", mark="Seeds",
+    extra=r"AND regexp_replace(line, '^\s+|\s+$', '', 'g') <> ''",
+)
+
+CUSTOMER_TOTALS_RAW_KEYS_SQL = f"""
+SELECT p[2] AS cust_key, count(*) AS num_txns, sum(CAST(f2 AS DECIMAL(18,2))) AS total_sum
+FROM ({sql_fields('Transactions', 3)})
+WHERE len(p) >= 3 AND {_AMOUNT.format(x='f2')} GROUP BY p[2]"""
