@@ -217,3 +217,58 @@ def run_customer_segments(spark: SparkSession, data_dir: str, k: int = 10, passe
     result = km.fit(feats, seeds, max_iter=passes, tol=None)
     last = result.last_pass_centers or seeds
     return km.assign(feats, last).select(F.col("point_id").alias("cust_id"), F.col("cluster_id").alias("segment"))
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def run_approx_country_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerkit.operators import approx
+
+    return approx.approx_country_customers(*_cp(spark, data_dir))
+
+
+def run_approx_country_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerkit.operators import approx
+
+    return approx.approx_country_total_quantiles(*_cp(spark, data_dir))
+
+
+def run_approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerkit.operators import approx
+
+    return approx.approx_heavy_customers(read_purchases(spark, data_dir))
+
+
+# ---------------------------------------------------------------- merges
+
+
+def run_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every customer extract row into a customer table keyed by id."""
+    from ledgerkit.operators.merge import merge_latest
+    from ledgerkit.schemas import CUSTOMER_LOAD_ORDER
+
+    return merge_latest(work_dir(spark, "customer_table"), read_customers(spark, data_dir), ["cust_id"],
+                        CUSTOMER_LOAD_ORDER)
+
+
+def run_purchase_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every purchase delivery into a purchase table keyed by purchase id."""
+    from ledgerkit.operators.merge import merge_latest
+
+    return merge_latest(work_dir(spark, "purchase_table"), read_purchases(spark, data_dir), ["txn_id"],
+                        ["ingested_at"])
+
+
+def run_customer_totals_incremental(spark: SparkSession, data_dir: str, months_per_commit: int = 1) -> DataFrame:
+    """Daily purchase batches (by UTC arrival date) added to a stored totals table, a month per commit."""
+    from ledgerkit.operators.merge import add_purchase_batches
+
+    root = work_dir(spark, "customer_totals")
+    purchases = read_purchases(spark, data_dir).withColumn("batch", F.date_format("ingested_at", "yyyy-MM-dd"))
+    months = sorted(r[0] for r in purchases.select(F.substring("batch", 1, 7)).distinct().collect())
+    result = None
+    for i in range(0, len(months), months_per_commit):
+        chunk = months[: i + months_per_commit]
+        result = add_purchase_batches(root, purchases.where(F.substring("batch", 1, 7).isin(chunk)))
+    return result
