@@ -437,3 +437,13 @@ SELECT DISTINCT point_id,
 FROM points
 WHERE features IS NULL OR len(features) <> (SELECT max(len(center)) FROM seeds)
    OR NOT list_bool_and(list_transform(features, lambda v: v IS NOT NULL AND isfinite(v)))"""
+
+# Every valid point row (repeats kept), as an arriving stream of points is assigned.
+STREAM_ASSIGN_SQL = """WITH valid AS (
+  SELECT row_number() OVER () AS row_no, point_id, features[1] AS x, features[2] AS y FROM points
+  WHERE features IS NOT NULL AND len(features) = 2
+    AND list_bool_and(list_transform(features, lambda v: v IS NOT NULL AND isfinite(v))))
+SELECT point_id, arg_min(cluster_id, (d, cluster_id)) AS cluster_id, min(d) AS dist2 FROM (
+  SELECT v.row_no, v.point_id, s.cluster_id,
+         (v.x - s.center[1]) * (v.x - s.center[1]) + (v.y - s.center[2]) * (v.y - s.center[2]) AS d
+  FROM valid v, seeds s) GROUP BY row_no, point_id"""

@@ -157,3 +157,8 @@ PURCHASE_LATEST_SQL = """
 SELECT txn_id, cust_id, total, num_items, txn_ts, ingested_at FROM (
   SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC) AS rn FROM purchases)
 WHERE rn = 1"""
+
+PURCHASE_EARLIEST_SQL = """
+SELECT txn_id, cust_id, total, num_items, txn_ts, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at) AS rn FROM purchases)
+WHERE rn = 1"""
