@@ -25,10 +25,11 @@ LOCAL_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledgerkit") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledgerkit",
+                  extra: dict | None = None) -> SparkSession:
     """A local session with the settings this library expects (UTC, ANSI, AQE, no UI)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
-    for key, value in LOCAL_CONF.items():
+    for key, value in {**LOCAL_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
