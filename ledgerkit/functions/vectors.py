@@ -55,16 +55,19 @@ def squared_distance(coords: Sequence[Column], center: Sequence[float], folded:
     return total
 
 
-# Above this many center coordinates (k x d) the centers travel as one array literal
-# evaluated by higher-order functions; below it each distance is written out, which
-# code generation compiles into straight-line arithmetic.
+# Wide vectors (more than UNROLL_DIM coordinates, with more than UNROLL_LIMIT center
+# coordinates in all) travel as one array literal evaluated by higher-order
+# functions.  Otherwise each distance is written out, which code generation
+# compiles into straight-line arithmetic, and which stays small for short vectors
+# even with many centers.
 UNROLL_LIMIT = 64
+UNROLL_DIM = 8
 
 
 def nearest_center(coords: Sequence[Column], centers: Sequence[tuple[int, Sequence[float]]], folded: bool = False) -> Column:
     """Struct (d, c): the smallest squared distance and its cluster id, ties to the lowest id."""
     centers = sorted(centers, key=lambda t: t[0])
-    if len(centers) * len(coords) > UNROLL_LIMIT:
+    if len(coords) > UNROLL_DIM and len(centers) * len(coords) > UNROLL_LIMIT:
         return _nearest_center_array(coords, centers, folded)
     candidates = [
         F.struct(squared_distance(coords, center, folded).alias("d"), F.lit(int(cid)).alias("c"))

@@ -314,7 +314,7 @@ def _hash_uniform(id_col: str, seed: int) -> F.Column:
 
 
 def kmeans_parallel_init(coords: DataFrame, k: int, dim: int, id_col: str = "point_id",
-                         rounds: int = 5, oversample: float | None = None, seed: int = 42) -> Centers:
+                         rounds: int = 2, oversample: float | None = None, seed: int = 42) -> Centers:
     """Starting centers chosen from the points with k-means|| (Bahmani et al., 2012).
 
     Each round keeps every point with probability proportional to its squared
@@ -367,7 +367,7 @@ def _weighted_kmeans_pp(pts: np.ndarray, w: np.ndarray, k: int, seed: int, iters
     return [(j + 1, [float(v) for v in cent[j]]) for j in range(k)]
 
 
-def fit_minibatch(coords: DataFrame, seeds: Centers, batch_fraction: float = 0.1, max_iter: int = 20,
+def fit_minibatch(coords: DataFrame, seeds: Centers, batch_fraction: float = 0.1, max_iter: int = 10,
                   tol: float = 1e-4, seed: int = 7) -> FitResult:
     """Mini-batch k-means (Sculley, 2010): each pass updates the centers from a sample.
 

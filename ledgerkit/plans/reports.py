@@ -260,8 +260,8 @@ def run_purchase_merge(spark: SparkSession, data_dir: str) -> DataFrame:
                         ["ingested_at"])
 
 
-def run_customer_totals_incremental(spark: SparkSession, data_dir: str, months_per_commit: int = 1) -> DataFrame:
-    """Daily purchase batches (by UTC arrival date) added to a stored totals table, a month per commit."""
+def run_customer_totals_incremental(spark: SparkSession, data_dir: str, months_per_commit: int = 3) -> DataFrame:
+    """Daily purchase batches (by UTC arrival date) added to a stored totals table, a quarter per commit."""
     from ledgerkit.operators.merge import add_purchase_batches
 
     root = work_dir(spark, "customer_totals")
