@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from ledgerkit.functions.vectors import (
     FOLDED_DISTANCE_CAP,
+    prefer_unrolled,
     coord_names,
     finite_vector,
     invalid_reason,
@@ -110,10 +111,12 @@ def invalid_points(points: DataFrame, dim: int, id_col: str = "point_id", featur
 def point_coords(points: DataFrame, dim: int, id_col: str | None = "point_id", features: str = "features", dedup: bool = True) -> DataFrame:
     """Valid points as ``[id,] x0 .. x{d-1}`` double columns, one row per id when ``dedup``."""
     valid = points.where(finite_vector(F.col(features), dim))
-    if id_col is not None and dedup:
-        valid = valid.dropDuplicates([id_col])
     keep = [id_col] if id_col is not None else []
-    return valid.select(*keep, *[F.col(features)[j].cast("double").alias(x) for j, x in enumerate(coord_names(dim))])
+    out = valid.select(*keep, *[F.col(features)[j].cast("double").alias(x) for j, x in enumerate(coord_names(dim))])
+    if id_col is not None and dedup:
+        # Deduplicate on fixed-width columns, which Spark aggregates by hash, not by sorting arrays.
+        out = out.dropDuplicates([id_col])
+    return out
 
 
 def materialize(df: DataFrame, name: str = "points") -> DataFrame:
@@ -137,6 +140,7 @@ def assign(
     centers: Centers,
     folded: bool = False,
     distance_cap: float | None = None,
+    unrolled: bool | None = None,
 ) -> DataFrame:
     """Add ``cluster_id`` (nearest center, ties to the lowest id) and ``dist2``.
 
@@ -146,7 +150,7 @@ def assign(
     """
     dim = dimension(centers)
     xs = [F.col(x) for x in coord_names(dim)]
-    best = nearest_center(xs, centers, folded=folded)
+    best = nearest_center(xs, centers, folded=folded, unrolled=unrolled)
     out = coords.withColumn("_best", best)
     cluster, dist2 = F.col("_best.c"), F.col("_best.d")
     if distance_cap is not None:
@@ -270,6 +274,7 @@ def fit(
     """
     spark = coords.sparkSession
     dim = dimension(seeds)
+    unrolled = prefer_unrolled(coords.count(), len(seeds), dim)
     centers, counts, done, converged, history = seeds, {}, 0, False, []
     last_pass_centers = None
     if state_dir is not None:
@@ -285,7 +290,8 @@ def fit(
             counts = {r["cluster_id"]: r["n"] for r in rows}
             done, converged = last, bool(rows[0]["converged"])
     while done < max_iter and not converged:
-        stats = cluster_sums(assign(coords, centers, folded=folded, distance_cap=distance_cap), dim).collect()
+        assigned = assign(coords, centers, folded=folded, distance_cap=distance_cap, unrolled=unrolled)
+        stats = cluster_sums(assigned, dim).collect()
         cost_before = sum(r["cost"] for r in stats)
         new = sorted(
             ((int(r["cluster_id"]), [r[f"s_{x}"] / r["n"] for x in coord_names(dim)]) for r in stats),

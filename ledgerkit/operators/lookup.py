@@ -40,11 +40,10 @@ def hot_keys(fact: DataFrame, key: str, share: float = 0.01, sample_rows: int =
     ``1 / share`` keys can qualify, so the returned list is bounded.  The sample
     only finds the keys; every fact row is still joined.
     """
-    keyed = fact.select(key).where(F.col(key).isNotNull())
-    n = keyed.count()
+    n = fact.count()
     if n == 0:
         return []
-    sample = keyed.sample(fraction=min(1.0, sample_rows / n), seed=seed)
+    sample = fact.select(key).sample(fraction=min(1.0, sample_rows / n), seed=seed).where(F.col(key).isNotNull())
     counted = sample.groupBy(key).count()
     total = sample.count()
     rows = counted.where(F.col("count") >= share * max(total, 1)).collect()
