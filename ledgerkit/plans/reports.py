@@ -29,7 +29,10 @@ def run_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_summary(*_cp(spark, data_dir))
+    """The customer summary; purchases of unknown customers (ids and counts) are written as a side output."""
+    summary, unknown = reports.customer_summary_with_unknown(*_cp(spark, data_dir))
+    unknown.write.parquet(work_dir(spark, "unknown_customers"))
+    return summary
 
 
 def run_customer_summary_capped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +151,14 @@ def run_kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit from the seeds, saving every pass (a rerun on the same folder resumes).
+
+    The points that cannot be clustered are written as a side output.
+    """
     seeds, coords = _seeded_points(spark, data_dir, keep=True)
-    result = km.fit(coords, seeds, state_dir=work_dir(spark, "kmeans_fit"))
+    root = work_dir(spark, "kmeans_fit")
+    km.invalid_points(read_points(spark, data_dir), km.dimension(seeds)).write.parquet(f"{root}/invalid_points")
+    result = km.fit(coords, seeds, state_dir=f"{root}/passes")
     return result.frame(spark)
 
 

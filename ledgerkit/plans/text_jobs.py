@@ -24,12 +24,22 @@ from ledgerkit.sources.tables import read_customers, read_purchases, read_raw_li
 # ---------------------------------------------------------------- scans
 
 
+def _quarantined(spark: SparkSession, parsed: DataFrame, source: str, name: str) -> None:
+    landing.quarantine(parsed, source).write.parquet(f"{work_dir(spark, name)}/quarantine")
+
+
 def run_scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.scan_customers(read_raw_lines(spark, data_dir))
+    """Typed customer rows; the lines that do not fit are written to a quarantine table."""
+    parsed = landing.parse_customers(landing.lines_of(read_raw_lines(spark, data_dir), landing.CUSTOMER_MARK))
+    _quarantined(spark, parsed, "customer", "scan_customers")
+    return landing.usable(parsed, [name for name, _, _ in landing.CUSTOMER_LAYOUT])
 
 
 def run_scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.scan_transactions(read_raw_lines(spark, data_dir))
+    """Typed transaction rows; the lines that do not fit are written to a quarantine table."""
+    parsed = landing.parse_transactions(landing.lines_of(read_raw_lines(spark, data_dir), landing.TRANSACTION_MARK))
+    _quarantined(spark, parsed, "transaction", "scan_transactions")
+    return landing.usable(parsed, [name for name, _, _ in landing.TRANSACTION_LAYOUT])
 
 
 def run_scan_routed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +47,10 @@ def run_scan_routed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_scan_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.scan_points(read_raw_lines(spark, data_dir))
+    """Point vectors; the lines that are not vectors of finite numbers go to a quarantine table."""
+    parsed = landing.parse_points(landing.lines_of(read_raw_lines(spark, data_dir), landing.POINT_MARK))
+    _quarantined(spark, parsed, "point", "scan_points")
+    return landing.usable(parsed, ["features"])
 
 
 def run_scan_centers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ def purchases_df(spark, rows):
 
 @pytest.fixture
 def shop(spark):
+    # made-up customers and purchases for the test
     cust = customers_df(spark, [
         (1, "Ada", 34, 2, "5200.50", "c_01.csv", 1),
         (2, "Bo", 51, 6, "800.00", "c_01.csv", 2),
