@@ -74,3 +74,16 @@ def report_value(*cols: str | Column) -> Column:
     """The value part of a report line: ',  a  ,  b  ,  c' with two spaces around commas."""
     parts = [text_or_empty(c) for c in cols]
     return F.concat(F.lit(",  "), F.concat_ws("  ,  ", *parts))
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(as_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_day_end(day: str | Column) -> Column:
+    """The first instant after a UTC calendar date, as a timestamp."""
+    return F.timestamp_micros((F.unix_date(as_col(day)).cast("bigint") + 1) * F.lit(MICROS_PER_DAY))

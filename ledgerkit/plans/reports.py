@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.functions.text import utc_day
 from ledgerkit.operators import kmeans as km
 from ledgerkit.operators import quality, reports, versions
 from ledgerkit.sources.tables import read_customers, read_embeddings, read_points, read_purchases, read_seeds
@@ -274,7 +275,7 @@ def run_customer_totals_incremental(spark: SparkSession, data_dir: str, months_p
     from ledgerkit.operators.merge import add_purchase_batches
 
     root = work_dir(spark, "customer_totals")
-    purchases = read_purchases(spark, data_dir).withColumn("batch", F.date_format("ingested_at", "yyyy-MM-dd"))
+    purchases = read_purchases(spark, data_dir).withColumn("batch", utc_day("ingested_at").cast("string"))
     months = sorted(r[0] for r in purchases.select(F.substring("batch", 1, 7)).distinct().collect())
     result = None
     for i in range(0, len(months), months_per_commit):
