@@ -121,41 +121,53 @@ def _customers_from(parsed: DataFrame) -> DataFrame:
     )
 
 
-def country_range_report(lines: DataFrame, lo: int = 2, hi: int = 6) -> ReportOutput:
+def _staged(parsed: DataFrame, stage_dir: str | None, name: str) -> DataFrame:
+    """The parsed lines, written once to ``stage_dir`` when given so every output reads them back."""
+    if stage_dir is None:
+        return parsed
+    path = f"{stage_dir}/{name}"
+    parsed.write.parquet(path)
+    return parsed.sparkSession.read.parquet(path)
+
+
+def country_range_report(lines: DataFrame, lo: int = 2, hi: int = 6, stage_dir: str | None = None) -> ReportOutput:
     """Customer lines with an integer id and country; rows in [lo, hi] with a constant one."""
     parsed = landing.parse_customers(landing.lines_of(lines, landing.CUSTOMER_MARK), ("cust_id", "country_code"))
+    parsed = _staged(parsed, stage_dir, "customer")
     rows = landing.usable(parsed, ["cust_id", "country_code"])
     return ReportOutput(reports.customers_in_country_range(rows, lo, hi), landing.quarantine(parsed, "customer"))
 
 
-def customer_totals_report(lines: DataFrame) -> ReportOutput:
+def customer_totals_report(lines: DataFrame, stage_dir: str | None = None) -> ReportOutput:
     """Transaction lines with an integer customer id and an amount; count and total per id."""
     parsed = landing.parse_transactions(landing.lines_of(lines, landing.TRANSACTION_MARK), ("cust_id", "total"))
+    parsed = _staged(parsed, stage_dir, "transaction")
     rows = landing.usable(parsed, ["cust_id", "total", "num_items"])
     return ReportOutput(reports.customer_totals(rows), landing.quarantine(parsed, "transaction"))
 
 
-def _routed_pair(lines: DataFrame, cust_required, txn_required):
+def _routed_pair(lines: DataFrame, cust_required, txn_required, stage_dir: str | None = None):
     kind = landing.route_kind("path", landing.ROUTES[:2])
     routed = lines.withColumn("_kind", kind)
     cust = landing.parse_customers(routed.where(F.col("_kind") == "customer").drop("_kind"), cust_required)
     txn = landing.parse_transactions(routed.where(F.col("_kind") == "transaction").drop("_kind"), txn_required)
+    cust, txn = _staged(cust, stage_dir, "customer"), _staged(txn, stage_dir, "transaction")
     bad = landing.quarantine(cust, "customer").unionByName(landing.quarantine(txn, "transaction"))
     customers = _customers_from(landing.usable(cust, ["cust_id", "name", "age", "country_code", "salary"]))
     purchases = landing.usable(txn, ["txn_id", "cust_id", "total", "num_items"])
     return customers, purchases, bad
 
 
-def customer_summary_report(lines: DataFrame) -> ReportOutput:
+def customer_summary_report(lines: DataFrame, stage_dir: str | None = None) -> ReportOutput:
     """Every customer of one folder with transaction count, total and smallest item count."""
-    customers, purchases, bad = _routed_pair(lines, ("cust_id", "salary"), ("cust_id", "total", "num_items"))
+    customers, purchases, bad = _routed_pair(lines, ("cust_id", "salary"), ("cust_id", "total", "num_items"), stage_dir)
     summary, unknown = reports.customer_summary_with_unknown(customers, purchases)
     return ReportOutput(summary, bad, unknown)
 
 
-def country_summary_report(lines: DataFrame) -> ReportOutput:
+def country_summary_report(lines: DataFrame, stage_dir: str | None = None) -> ReportOutput:
     """Per country of the customers' last lines: active customers, extreme transaction totals."""
-    customers, purchases, bad = _routed_pair(lines, ("cust_id", "country_code"), ("cust_id", "total"))
+    customers, purchases, bad = _routed_pair(lines, ("cust_id", "country_code"), ("cust_id", "total"), stage_dir)
     known = customers.select("cust_id").distinct()
     unknown = reports.per_customer_purchases(purchases.where(F.col("cust_id").isNotNull())).join(
         known, "cust_id", "left_anti"
@@ -172,26 +184,30 @@ def write_report_job(out: ReportOutput, lines: DataFrame, out_dir: str) -> None:
 
 
 def run_country_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = country_range_report(read_raw_lines(spark, data_dir))
-    write_report_job(out, rt.country_range_lines(out.result), work_dir(spark, "country_range_report"))
+    root = work_dir(spark, "country_range_report")
+    out = country_range_report(read_raw_lines(spark, data_dir), stage_dir=f"{root}/parsed")
+    write_report_job(out, rt.country_range_lines(out.result), root)
     return out.result
 
 
 def run_customer_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = customer_totals_report(read_raw_lines(spark, data_dir))
-    write_report_job(out, rt.customer_totals_lines(out.result), work_dir(spark, "customer_totals_report"))
+    root = work_dir(spark, "customer_totals_report")
+    out = customer_totals_report(read_raw_lines(spark, data_dir), stage_dir=f"{root}/parsed")
+    write_report_job(out, rt.customer_totals_lines(out.result), root)
     return out.result
 
 
 def run_customer_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = customer_summary_report(read_raw_lines(spark, data_dir))
-    write_report_job(out, rt.customer_summary_lines(out.result), work_dir(spark, "customer_summary_report"))
+    root = work_dir(spark, "customer_summary_report")
+    out = customer_summary_report(read_raw_lines(spark, data_dir), stage_dir=f"{root}/parsed")
+    write_report_job(out, rt.customer_summary_lines(out.result), root)
     return out.result
 
 
 def run_country_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = country_summary_report(read_raw_lines(spark, data_dir))
-    write_report_job(out, rt.country_summary_lines(out.result), work_dir(spark, "country_summary_report"))
+    root = work_dir(spark, "country_summary_report")
+    out = country_summary_report(read_raw_lines(spark, data_dir), stage_dir=f"{root}/parsed")
+    write_report_job(out, rt.country_summary_lines(out.result), root)
     return out.result
 
 
