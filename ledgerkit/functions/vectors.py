@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Original assignment rule: a point at least this (folded, squared) distance from
+# Legacy assignment rule: a point at least this (folded, squared) distance from
 # every center goes to cluster 1.
 FOLDED_DISTANCE_CAP = 99999999.0
 

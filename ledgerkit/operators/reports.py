@@ -52,7 +52,28 @@ def _known_purchases(purchases: DataFrame) -> DataFrame:
     return per_customer_purchases(purchases.where(F.col("cust_id").isNotNull()))
 
 
-def customer_summary_with_unknown(customers: DataFrame, purchases: DataFrame, items_cap: int | None = None):
+def require_known(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """``purchases`` unchanged, but evaluating it fails naming a customer id absent from ``customers``.
+
+    The check sits in a filter, so the optimizer cannot prune it.
+    """
+    known = customers.select("cust_id").distinct().withColumn("_known", F.lit(True))
+    checked = purchases.join(known, "cust_id", "left")
+    fail = F.raise_error(F.concat(F.lit("purchase names unknown customer "), F.col("cust_id").cast("string")))
+    ok = F.when(F.col("cust_id").isNotNull() & F.col("_known").isNull(), fail).otherwise(F.lit(True))
+    return checked.where(ok).drop("_known")
+
+
+def _orphans(purchases: DataFrame, customers: DataFrame, on_orphan: str) -> DataFrame:
+    if on_orphan == "error":
+        return require_known(purchases, customers)
+    if on_orphan != "drop":
+        raise ValueError("on_orphan is 'drop' or 'error'")
+    return purchases
+
+
+def customer_summary_with_unknown(customers: DataFrame, purchases: DataFrame, items_cap: int | None = None,
+                                  on_orphan: str = "drop"):
     """The customer summary and, as a side output, purchases of unknown customers.
 
     Returns ``(summary, unknown)``; ``unknown`` has one row per customer id that
@@ -60,7 +81,7 @@ def customer_summary_with_unknown(customers: DataFrame, purchases: DataFrame, it
     Both come from one full outer join of the profile with the per-customer stats.
     """
     profile = customer_profile(customers).select("cust_id", "name", "salary").withColumn("_known", F.lit(True))
-    stats = _known_purchases(purchases)
+    stats = _known_purchases(_orphans(purchases, customers, on_orphan))
     joined = profile.join(stats, "cust_id", "full")
     min_items = F.col("min_items")
     if items_cap is not None:
@@ -77,14 +98,16 @@ def customer_summary_with_unknown(customers: DataFrame, purchases: DataFrame, it
     return summary, unknown
 
 
-def customer_summary(customers: DataFrame, purchases: DataFrame, items_cap: int | None = None) -> DataFrame:
+def customer_summary(customers: DataFrame, purchases: DataFrame, items_cap: int | None = None,
+                     on_orphan: str = "drop") -> DataFrame:
     """One row per customer: first name and salary, purchase count, total and smallest item count.
 
     Customers without purchases get 0, 0 and a null item count.  ``items_cap``
-    restores the original limit: the item count never exceeds the cap and is the
-    cap when there is none.
+    restores the legacy limit: the item count never exceeds the cap and is the
+    cap when there is none.  Purchases of unknown customers are left out, or
+    with ``on_orphan="error"`` fail the job.
     """
-    return customer_summary_with_unknown(customers, purchases, items_cap)[0]
+    return customer_summary_with_unknown(customers, purchases, items_cap, on_orphan)[0]
 
 
 def customer_summary_capped(customers: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -97,13 +120,16 @@ def _with_country(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     return _known_purchases(purchases).join(countries, "cust_id", "inner")
 
 
-def country_summary(customers: DataFrame, purchases: DataFrame, bounds: tuple[int, int] | None = None) -> DataFrame:
+def country_summary(customers: DataFrame, purchases: DataFrame, bounds: tuple[int, int] | None = None,
+                    on_orphan: str = "drop") -> DataFrame:
     """Per country: distinct buying customers, smallest and largest purchase total.
 
     A customer counts for the country of its last row.  ``bounds=(0, 1000)``
-    restores the original limits: the minimum never above 1000, the maximum
-    never below 0.
+    restores the legacy limits: the minimum never above 1000, the maximum never
+    below 0.  Purchases of unknown customers are left out, or with
+    ``on_orphan="error"`` fail the job.
     """
+    purchases = _orphans(purchases, customers, on_orphan)
     grouped = _with_country(customers, purchases).groupBy("country_code").agg(
         F.count(F.lit(1)).alias("num_customers"),
         F.min("min_total").alias("min_total"),

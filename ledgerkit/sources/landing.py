@@ -63,6 +63,31 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_customer_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed customer rows of the customer text files below ``path``."""
+    return scan_customers(read_landing(spark, path))
+
+
+def read_transaction_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed transaction rows of the transaction text files below ``path``."""
+    return scan_transactions(read_landing(spark, path))
+
+
+def read_routed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Customer and transaction lines of one folder, tagged by their file path."""
+    return scan_routed(read_landing(spark, path))
+
+
+def read_point_files(spark: SparkSession, path: str) -> DataFrame:
+    """Point vectors of the point text files below ``path``."""
+    return scan_points(read_landing(spark, path))
+
+
+def read_center_file(spark: SparkSession, path: str) -> DataFrame:
+    """Centers of a center (seed) file: the n-th non-blank line is cluster n."""
+    return scan_centers(read_landing(spark, path), mark="")
+
+
 # ---------------------------------------------------------------- routing
 
 

@@ -1,4 +1,4 @@
-"""k-means: worked examples, the original assignment rule, brute force on the tables, laws."""
+"""k-means: worked examples, the legacy assignment rule, brute force on the tables, laws."""
 
 import numpy as np
 import pytest

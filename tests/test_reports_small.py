@@ -163,3 +163,14 @@ def test_unusable_and_tagged_union(spark):
     tagged = quality.tagged_union(cust, txn)
     assert tagged.count() == 4
     assert rows(quality.select_source(tagged, "customer"), "cust_id", "name") == [(5, "A")]
+
+
+def test_unknown_customers_can_fail_the_job(spark):
+    cust = customers_df(spark, [(1, "A", 1, 3, "1.00", "f", 1)])
+    txn = purchases_df(spark, [(1, 1, "10", 1), (2, 99, "10", 1), (3, None, "1", 1)])
+    with pytest.raises(Exception, match="unknown customer 99"):
+        reports.customer_summary(cust, txn, on_orphan="error").collect()
+    with pytest.raises(Exception, match="unknown customer 99"):
+        reports.country_summary(cust, txn, on_orphan="error").collect()
+    fine = purchases_df(spark, [(1, 1, "10", 1), (3, None, "1", 1)])
+    assert rows(reports.country_summary(cust, fine, on_orphan="error"), "country_code", "num_customers") == [(3, 1)]

@@ -118,3 +118,24 @@ def test_landing_load_is_idempotent(spark, scratch):
     assert spark.read.parquet(f"{target}/customer").count() == 1
     assert spark.read.parquet(f"{target}/quarantine").count() == 2
     assert spark.read.parquet(f"{target}/manifest").count() == 3
+
+
+def test_text_file_readers(spark, scratch):
+    root = os.path.join(scratch, "landing")
+    for folder, name, body in [("Customers", "c.csv", "1,Ada,30,2,5.00\nbad\n2,Bo,31,6,6.00\n"),
+                               ("Transactions", "t.csv", "1,1,2.50,3\n2,2,x,1\n"),
+                               ("Points", "p.txt", "1.0, 2.0\n\n3,4\n"),
+                               ("Seeds", "seeds.txt", "\t1.0, 2.0\n5.5, 6\n")]:
+        os.makedirs(os.path.join(root, folder))
+        with open(os.path.join(root, folder, name), "w") as fh:
+            fh.write(body)
+    cust = landing.read_customer_files(spark, os.path.join(root, "Customers"))
+    assert sorted((r.line_no, r.cust_id) for r in cust.collect()) == [(1, 1), (3, 2)]
+    txn = landing.read_transaction_files(spark, os.path.join(root, "Transactions"))
+    assert [(r.line_no, r.total) for r in txn.collect()] == [(1, D("2.50"))]
+    routed = landing.read_routed_files(spark, root)
+    assert sorted(r.source for r in routed.collect()) == ["customer"] * 3 + ["transaction"] * 2
+    pts = landing.read_point_files(spark, os.path.join(root, "Points"))
+    assert sorted(r.features for r in pts.collect()) == [[1.0, 2.0], [3.0, 4.0]]
+    seeds = landing.read_center_file(spark, os.path.join(root, "Seeds", "seeds.txt"))
+    assert [(r.cluster_id, r.center) for r in seeds.orderBy("cluster_id").collect()] == [(1, [1.0, 2.0]), (2, [5.5, 6.0])]
