@@ -358,3 +358,24 @@ t AS (SELECT CAST(f1 AS BIGINT) AS cust_id, CAST(f2 AS DECIMAL(18,2)) AS total
       FROM ({_TXN_LINES}) WHERE {_I('f1')} AND {_A('f2')})
 SELECT l.country_code, count(DISTINCT t.cust_id) AS num_customers, min(t.total) AS min_total, max(t.total) AS max_total
 FROM t JOIN last_row l USING (cust_id) GROUP BY l.country_code"""
+
+_TRIMMED = ", ".join(f"regexp_replace(p[{i + 1}], '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g') AS f{i}" for i in range(5))
+_ALL_NUMBERS = (r"list_bool_and(list_transform(list_transform(string_split(line, ','), "
+                r"lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')), "
+                r"lambda x: regexp_full_match(x, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+                r"AND isfinite(TRY_CAST(x AS DOUBLE))))")
+
+LANDING_LOAD_SQL = f"""
+WITH r AS (SELECT *, CASE WHEN contains(path, 'Customers') THEN 'customer'
+                          WHEN contains(path, 'Transactions') THEN 'transaction'
+                          WHEN contains(path, 'Points') THEN 'point'
+                          WHEN contains(path, 'Seeds') THEN 'seed' END AS kind,
+                string_split(line, ',') AS p FROM raw_lines),
+t AS (SELECT *, {_TRIMMED} FROM r WHERE kind IS NOT NULL),
+c AS (SELECT path, kind, count(*) AS lines,
+             count(*) FILTER (WHERE CASE kind
+               WHEN 'customer' THEN coalesce({_I('f0')} AND {_I('f2')} AND {_I('f3')} AND {_A('f4')}, false)
+               WHEN 'transaction' THEN coalesce({_I('f0')} AND {_I('f1')} AND {_I('f3')} AND {_A('f2')}, false)
+               ELSE coalesce({_ALL_NUMBERS}, false) END) AS loaded
+      FROM t GROUP BY path, kind)
+SELECT path, kind, lines, loaded, lines - loaded AS rejected FROM c"""

@@ -50,6 +50,7 @@ CASES = {
     "customer_totals_report": (text_jobs.run_customer_totals_report, text_jobs.CUSTOMER_TOTALS_REPORT_SQL),
     "customer_summary_report": (text_jobs.run_customer_summary_report, text_jobs.CUSTOMER_SUMMARY_REPORT_SQL),
     "country_summary_report": (text_jobs.run_country_summary_report, text_jobs.COUNTRY_SUMMARY_REPORT_SQL),
+    "landing_load": (text_jobs.run_landing_load, text_jobs.LANDING_LOAD_SQL),
     "stream_transaction_ingest": (streams.run_stream_transaction_ingest, landing.SCAN_TRANSACTIONS_SQL),
     "stream_customer_totals": (streams.run_stream_customer_totals, reports.CUSTOMER_TOTALS_SQL),
     "stream_country_summary": (streams.run_stream_country_summary, reports.COUNTRY_SUMMARY_SQL),
