@@ -453,3 +453,20 @@ SELECT point_id, arg_min(cluster_id, (d, cluster_id)) AS cluster_id, min(d) AS d
   SELECT v.row_no, v.point_id, s.cluster_id,
          (v.x - s.center[1]) * (v.x - s.center[1]) + (v.y - s.center[2]) * (v.y - s.center[2]) AS d
   FROM valid v, seeds s) GROUP BY row_no, point_id"""
+
+
+def cluster_profile(coords: DataFrame, centers: Centers) -> DataFrame:
+    """Per center: its nearest points, their share of all points, mean and largest distance.
+
+    One aggregation over the assigned points (partial per task), then a share
+    computed against the total of the k resulting rows.
+    """
+    per = assign(coords, centers).groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.sqrt("dist2")).alias("mean_dist"),
+        F.max(F.sqrt("dist2")).alias("max_dist"),
+    )
+    total = sum(r["n"] for r in per.select("n").collect())
+    return per.select(
+        "cluster_id", "n", (F.col("n") / F.lit(float(max(total, 1)))).alias("share"), "mean_dist", "max_dist"
+    )

@@ -275,3 +275,34 @@ WITH {_LAST_ROW}
 SELECT p.cust_id, l.country_code, count(*) AS num_txns, sum(p.total) AS total_sum
 FROM purchases p JOIN last_row l USING (cust_id)
 WHERE l.country_code BETWEEN 2 AND 6 GROUP BY p.cust_id, l.country_code"""
+
+
+def country_monthly_totals(customers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per country and UTC calendar month of the purchase: purchases, buying customers, total.
+
+    Purchases are reduced per customer and month before the customer's last
+    country is attached, so a hot customer is one row per month in the join.
+    Purchases of unknown customers and purchases without a time are left out.
+    """
+    from ledgerkit.functions.text import utc_day
+
+    month = F.trunc(utc_day("txn_ts"), "month")
+    per_cust = (
+        purchases.where(F.col("cust_id").isNotNull() & F.col("txn_ts").isNotNull())
+        .groupBy("cust_id", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("s"))
+    )
+    countries = customer_profile(customers).select("cust_id", "country_code")
+    return per_cust.join(countries, "cust_id", "inner").groupBy("country_code", "month").agg(
+        F.sum("n").cast("bigint").alias("num_txns"),
+        F.count(F.lit(1)).alias("num_customers"),
+        F.sum("s").cast(MONEY_SUM).alias("total_sum"),
+    )
+
+
+COUNTRY_MONTHLY_TOTALS_SQL = f"""
+WITH {_LAST_ROW}
+SELECT l.country_code, CAST(date_trunc('month', CAST(p.txn_ts AS DATE)) AS DATE) AS month, count(*) AS num_txns,
+       count(DISTINCT p.cust_id) AS num_customers, sum(p.total) AS total_sum
+FROM purchases p JOIN last_row l USING (cust_id)
+WHERE p.txn_ts IS NOT NULL GROUP BY 1, 2"""

@@ -282,3 +282,13 @@ def run_customer_totals_incremental(spark: SparkSession, data_dir: str, months_p
         chunk = months[: i + months_per_commit]
         result = add_purchase_batches(root, purchases.where(F.substring("batch", 1, 7).isin(chunk)))
     return result
+
+
+def run_country_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.country_monthly_totals(*_cp(spark, data_dir))
+
+
+def run_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit from the seeds, then profile the final clusters over every valid point."""
+    seeds, coords = _seeded_points(spark, data_dir, keep=True)
+    return km.cluster_profile(coords, km.fit(coords, seeds).centers)

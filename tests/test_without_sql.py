@@ -154,3 +154,21 @@ def test_centers_text_reads_back_as_the_fitted_centers(spark):
     back = spark.createDataFrame([("/model/Seeds/c.txt", i + 1, r.line) for i, r in enumerate(lines)], RAW_LINES)
     again = km.collect_centers(landing.scan_centers(back))
     assert [c for _, c in again] == [c for _, c in fitted]
+
+
+def test_cluster_profile_brute_force(spark):
+    path = data_dir("sf0.01")
+    fitted = km.collect_centers(jobs.run_kmeans_fit(spark, path))
+    _, X = valid_points(path)
+    C = np.array([c for _, c in fitted])
+    D = np.sqrt(((X[:, None, :] - C[None, :, :]) ** 2).sum(2))
+    lab = D.argmin(1)
+    got = {r.cluster_id: r for r in jobs.run_cluster_profile(spark, path).collect()}
+    for j, (cid, _) in enumerate(fitted):
+        m = lab == j
+        if not m.any():
+            assert cid not in got
+            continue
+        r = got[cid]
+        assert r.n == m.sum() and r.share == pytest.approx(m.sum() / len(X))
+        assert r.mean_dist == pytest.approx(D[m, j].mean()) and r.max_dist == pytest.approx(D[m, j].max())
