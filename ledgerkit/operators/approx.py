@@ -15,7 +15,7 @@ group in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.lookup import DEFAULT_BROADCAST_BYTES, lookup
@@ -54,20 +54,26 @@ def approx_country_total_quantiles(customers: DataFrame, purchases: DataFrame, a
     )
 
 
-def approx_heavy_customers(purchases: DataFrame, share: float = HEAVY_SHARE, tracked: int = HEAVY_TRACKED) -> DataFrame:
+def approx_heavy_customers(purchases: DataFrame, share: float = HEAVY_SHARE, tracked: int = HEAVY_TRACKED,
+                           buckets: int = 64) -> DataFrame:
     """Customers with at least ``share`` of the purchases (with a non-null id), with estimated counts.
 
-    The sketch estimates each count within about ``3.5 / tracked`` of all rows,
-    so keeping estimates of at least ``0.95 * share`` of the rows keeps every
+    Customers are split into ``buckets`` by a hash of the id and each bucket gets
+    its own sketch, so the sketches of the map tasks are merged by ``buckets``
+    tasks instead of one.  Buckets hold disjoint ids, so a sketch only has to
+    find the heavy ids of its bucket; it estimates each count within about
+    ``3.5 / tracked`` of the bucket's rows, at most that share of all rows.
+    Keeping estimates of at least ``0.95 * share`` of all rows keeps every
     customer at ``share`` and drops every customer below ``0.9 * share``.
     """
     rows = purchases.where(F.col("cust_id").isNotNull()).select("cust_id")
     candidates = int(1 / (0.9 * share)) + 1
-    sketch = rows.agg(
-        F.expr(f"approx_top_k(cust_id, {candidates}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
+    per_bucket = rows.groupBy(F.pmod(F.xxhash64("cust_id"), F.lit(buckets)).alias("bucket")).agg(
+        F.expr(f"approx_top_k(cust_id, {candidates}, {tracked})").alias("top"), F.count(F.lit(1)).alias("rows")
     )
+    with_total = per_bucket.withColumn("total", F.sum("rows").over(Window.partitionBy()))
     return (
-        sketch.select(F.explode("top").alias("t"), "total")
+        with_total.select(F.explode("top").alias("t"), "total")
         .where(F.col("t.count") >= F.lit(0.95 * share) * F.col("total"))
         .select(F.col("t.item").alias("cust_id"), F.col("t.count").cast("bigint").alias("est_count"))
     )
