@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators import kmeans as km
 from ledgerkit.operators import reports
+from ledgerkit.operators.lookup import lookup
 from ledgerkit.session import work_dir
 from ledgerkit.sources import landing
 from ledgerkit.sources import report_text as rt
@@ -294,8 +295,8 @@ def load_landing(lines: DataFrame, target: str) -> DataFrame:
     spark = lines.sparkSession
     manifest_path = f"{target}/manifest"
     try:
-        done = spark.read.parquet(manifest_path).select("path").distinct()
-        fresh = lines.join(done, "path", "left_anti")
+        done = spark.read.parquet(manifest_path).select("path").distinct().withColumn("_loaded", F.lit(True))
+        fresh = lookup(lines, done, "path", "left").where(F.col("_loaded").isNull()).drop("_loaded")
     except AnalysisException:
         fresh = lines
     staged_path = f"{target}/_staging/{uuid.uuid4().hex}"

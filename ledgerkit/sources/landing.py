@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.text import field, parse_amount, parse_integer, parse_vector, split_fields, trim_space
+from ledgerkit.operators.lookup import fits_broadcast
 
 # Path markers that route a file, checked in this order.
 CUSTOMER_MARK = "Customers"
@@ -37,6 +38,8 @@ TRANSACTION_LAYOUT = [("txn_id", 0, "bigint"), ("cust_id", 1, "bigint"), ("total
 
 # ---------------------------------------------------------------- reading text files
 
+BLOCK_TABLE_BYTES = 256 * 1024 * 1024
+
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files below ``path`` as ``(path, line_no, line)``.
@@ -58,6 +61,10 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     blocks = raw.groupBy("path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # One row per file block (about a million for 100 TB in 128 MB blocks): broadcast it
+    # after measuring it, so the lines themselves are never shuffled.
+    if fits_broadcast(blocks, BLOCK_TABLE_BYTES):
+        blocks = F.broadcast(blocks)
     return raw.join(blocks, ["path", "_block"]).select(
         "path", (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"), "line"
     )
