@@ -78,3 +78,28 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert canon(reports.customer_summary(customers.repartition(3), shuffled).collect()) == base
     totals = reports.customer_totals(purchases)
     assert totals.agg(F.sum("num_txns")).first()[0] == purchases.count()
+
+
+def test_salted_join_spreads_a_hot_customer(spark):
+    path = data_dir("sf0.01")
+    customers = spark.read.parquet(f"{path}/customers.parquet")
+    purchases = spark.read.parquet(f"{path}/purchases.parquet")
+    keep = {k: spark.conf.get(k, None) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                                 "spark.sql.adaptive.autoBroadcastJoinThreshold",
+                                                 "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = quality.purchases_with_country(customers, purchases, broadcast_bytes=0)
+        assert "SortMergeJoin" in plan(joined)
+        spread = (joined.where(F.col("cust_id") == 7).select(F.spark_partition_id().alias("p"))
+                  .distinct().count())
+        assert spread > 1
+        assert joined.count() == purchases.count()
+    finally:
+        for k, v in keep.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
