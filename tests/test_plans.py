@@ -103,3 +103,19 @@ def test_salted_join_spreads_a_hot_customer(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_no_job_uses_cross_products_or_python_rows(spark):
+    from oracle_cases import CASES
+
+    from ledgerkit.plans import text_jobs
+
+    others = [jobs.run_kmeans_assign_folded, jobs.run_kmeans_fit, jobs.run_kmeans_fit_original, jobs.run_kmeans_predict,
+              jobs.run_customer_segments, jobs.run_cluster_profile, jobs.run_approx_country_customers,
+              jobs.run_approx_country_total_quantiles, jobs.run_approx_heavy_customers, text_jobs.run_bad_lines,
+              text_jobs.run_centers_text, text_jobs.run_kmeans_job]
+    runs = [run for run, _ in CASES.values() if not run.__name__.startswith("run_stream")] + others
+    for run in runs:
+        text = plan(run(spark, data_dir("sf0.001")))
+        for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert banned not in text, (run.__name__, banned)
