@@ -33,21 +33,20 @@ def fits_broadcast(dim: DataFrame, limit_bytes: int) -> bool:
     return dim.count() * estimated_row_bytes(dim) <= limit_bytes
 
 
-def hot_keys(fact: DataFrame, key: str, share: float = 0.01, sample_rows: int = 200_000, seed: int = 17) -> list:
-    """Keys holding at least ``share`` of a row sample of the fact table.
+def hot_keys(fact: DataFrame, key: str, share: float = 0.01, sample_rows: int = 200_000, seed: int = 17) -> dict:
+    """Keys holding at least ``share`` of a row sample of the fact table, with their estimated rows.
 
     The sample has about ``sample_rows`` rows whatever the table size.  At most
-    ``1 / share`` keys can qualify, so the returned list is bounded.  The sample
-    only finds the keys; every fact row is still joined.
+    ``1 / share`` keys can qualify, so the result is bounded.  The sample only
+    finds the keys; every fact row is still joined.
     """
     n = fact.count()
     if n == 0:
-        return []
+        return {}
     sample = fact.select(key).sample(fraction=min(1.0, sample_rows / n), seed=seed).where(F.col(key).isNotNull())
-    counted = sample.groupBy(key).count()
     total = sample.count()
-    rows = counted.where(F.col("count") >= share * max(total, 1)).collect()
-    return [r[key] for r in rows]
+    counted = sample.groupBy(key).count().where(F.col("count") >= share * max(total, 1)).collect()
+    return {r[key]: int(n * r["count"] / max(total, 1)) for r in counted}
 
 
 def lookup(
@@ -57,23 +56,26 @@ def lookup(
     how: str = "left",
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     hot_share: float = 0.01,
-    salt_buckets: int = 32,
+    rows_per_salt: int = 5_000_000,
+    max_salts: int = 4096,
 ) -> DataFrame:
     """Join ``fact`` with a dimension that has one row per ``key``.
 
     ``how`` is 'left' or 'inner'.  A fact row never multiplies, because the
-    dimension is unique on the key.
+    dimension is unique on the key.  Beyond the broadcast limit, each hot key
+    is spread over about ``rows_per_salt`` fact rows per partition (at most
+    ``max_salts`` partitions), and its dimension row is copied once per salt.
     """
     if fits_broadcast(dim, broadcast_bytes):
         return fact.join(F.broadcast(dim), key, how)
     hot = hot_keys(fact, key, share=hot_share)
     if not hot:
         return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*fact.columns), F.lit(salt_buckets))).otherwise(F.lit(0))
-    salted_fact = fact.withColumn("_salt", salt.cast("int"))
-    salted_dim = dim.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))),
-    )
+    salts = None
+    for k, rows in hot.items():
+        count = F.lit(int(min(max_salts, max(2, -(-rows // rows_per_salt)))))
+        salts = F.when(F.col(key) == F.lit(k), count) if salts is None else salts.when(F.col(key) == F.lit(k), count)
+    salts = salts.otherwise(F.lit(1))
+    salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(*fact.columns), salts).cast("int"))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
