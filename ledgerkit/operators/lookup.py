@@ -57,7 +57,7 @@ def lookup(
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     hot_share: float = 0.01,
     rows_per_salt: int = 5_000_000,
-    max_salts: int = 4096,
+    max_salts: int = 65536,
 ) -> DataFrame:
     """Join ``fact`` with a dimension that has one row per ``key``.
 
