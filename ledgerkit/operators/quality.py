@@ -162,3 +162,43 @@ PURCHASE_EARLIEST_SQL = """
 SELECT txn_id, cust_id, total, num_items, txn_ts, ingested_at FROM (
   SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at) AS rn FROM purchases)
 WHERE rn = 1"""
+
+
+def purchase_corrections(purchases: DataFrame) -> DataFrame:
+    """Purchase ids whose deliveries changed content, with the first and the last values.
+
+    A version is a distinct (cust_id, total, num_items, txn_ts), nulls equal.
+    Exact re-deliveries collapse into their version in the map tasks; the first
+    values are those of the earliest arrival, the last those of the latest.
+    """
+    content = ["cust_id", "total", "num_items", "txn_ts"]
+    versions = purchases.groupBy("txn_id", *content).agg(
+        F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at")
+    )
+    return (
+        versions.groupBy("txn_id")
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.min_by(F.struct("total", "num_items"), F.col("first_at")).alias("_first"),
+            F.max_by(F.struct("total", "num_items"), F.col("last_at")).alias("_last"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+        )
+        .where(F.col("versions") > 1)
+        .select(
+            "txn_id", "versions",
+            F.col("_first.total").alias("first_total"), F.col("_last.total").alias("last_total"),
+            F.col("_first.num_items").alias("first_items"), F.col("_last.num_items").alias("last_items"),
+            "first_at", "last_at",
+        )
+    )
+
+
+PURCHASE_CORRECTIONS_SQL = """
+WITH v AS (SELECT txn_id, cust_id, total, num_items, txn_ts, min(ingested_at) AS f, max(ingested_at) AS l
+           FROM purchases GROUP BY txn_id, cust_id, total, num_items, txn_ts),
+g AS (SELECT txn_id, count(*) AS versions, arg_min({'t': total, 'n': num_items}, f) AS fv,
+             arg_max({'t': total, 'n': num_items}, l) AS lv, min(f) AS first_at, max(l) AS last_at
+      FROM v GROUP BY txn_id HAVING count(*) > 1)
+SELECT txn_id, versions, fv.t AS first_total, lv.t AS last_total, fv.n AS first_items, lv.n AS last_items,
+       first_at, last_at FROM g"""

@@ -292,3 +292,7 @@ def run_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit from the seeds, then profile the final clusters over every valid point."""
     seeds, coords = _seeded_points(spark, data_dir, keep=True)
     return km.cluster_profile(coords, km.fit(coords, seeds).centers)
+
+
+def run_purchase_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.purchase_corrections(read_purchases(spark, data_dir))

@@ -50,6 +50,7 @@ CASES = {
     "customer_totals_report": (text_jobs.run_customer_totals_report, text_jobs.CUSTOMER_TOTALS_REPORT_SQL),
     "customer_summary_report": (text_jobs.run_customer_summary_report, text_jobs.CUSTOMER_SUMMARY_REPORT_SQL),
     "country_summary_report": (text_jobs.run_country_summary_report, text_jobs.COUNTRY_SUMMARY_REPORT_SQL),
+    "purchase_corrections": (jobs.run_purchase_corrections, quality.PURCHASE_CORRECTIONS_SQL),
     "country_monthly_totals": (jobs.run_country_monthly_totals, reports.COUNTRY_MONTHLY_TOTALS_SQL),
     "landing_load": (text_jobs.run_landing_load, text_jobs.LANDING_LOAD_SQL),
     "stream_transaction_ingest": (streams.run_stream_transaction_ingest, landing.SCAN_TRANSACTIONS_SQL),
