@@ -107,3 +107,12 @@ def test_late_rows_are_counted_apart(spark, scratch):
     _, result = jobs.daily_totals(file_stream(spark, src, PURCHASES), os.path.join(scratch, "o"), os.path.join(scratch, "c"))
     got = [tuple(r) for r in result(spark).collect()]
     assert got == [(day.date(), 2, D("15.00"), 1)]
+
+
+def test_table_stored_as_a_folder_streams_its_files(spark, scratch):
+    from ledgerkit.plans.streams import run_stream_customer_totals
+
+    purchases = spark.read.parquet(f"{data_dir('sf0.001')}/purchases.parquet")
+    purchases.repartition(5).write.parquet(os.path.join(scratch, "purchases.parquet"))
+    got = run_stream_customer_totals(spark, scratch)
+    assert canon(got.collect()) == canon(reports.customer_totals(purchases).collect())
