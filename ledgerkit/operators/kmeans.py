@@ -273,7 +273,8 @@ def fit(
     """
     spark = coords.sparkSession
     dim = dimension(seeds)
-    unrolled = prefer_unrolled(coords.count(), len(seeds), dim)
+    small = prefer_unrolled(0, len(seeds), dim)
+    unrolled = True if small else prefer_unrolled(coords.count(), len(seeds), dim)
     centers, counts, done, converged, history = seeds, {}, 0, False, []
     last_pass_centers = None
     if state_dir is not None:
