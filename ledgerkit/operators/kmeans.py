@@ -373,21 +373,36 @@ def _weighted_kmeans_pp(pts: np.ndarray, w: np.ndarray, k: int, seed: int, iters
     return [(j + 1, [float(v) for v in cent[j]]) for j in range(k)]
 
 
-def fit_minibatch(coords: DataFrame, seeds: Centers, batch_fraction: float = 0.1, max_iter: int = 10,
-                  tol: float = 1e-4, seed: int = 7) -> FitResult:
-    """Mini-batch k-means (Sculley, 2010): each pass updates the centers from a sample.
-
-    A pass samples about ``batch_fraction`` of the points, assigns them, and moves
-    each center toward the sample mean of its points with a per-center rate of
-    ``n_batch / n_seen``.  Only the sampled rows reach the aggregation.  Centers
-    without sampled points stay; none vanish.
+def batched_points(coords: DataFrame, batches: int, id_col: str = "point_id", name: str = "minibatch_points",
+                   seed: int = 7) -> DataFrame:
+    """Write the points once, partitioned into ``batches`` random batches by a hash of the id.
+
+    A mini-batch pass then reads one batch folder (partition pruning) instead
+    of scanning every point.
+    """
+    spark = coords.sparkSession
+    path = work_dir(spark, name)
+    batch = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(batches)).cast("int")
+    coords.withColumn("batch", batch).write.partitionBy("batch").parquet(path)
+    return spark.read.parquet(path)
+
+
+def fit_minibatch(coords: DataFrame, seeds: Centers, batches: int = 10, max_iter: int = 10,
+                  tol: float = 1e-4, batch_col: str = "batch") -> FitResult:
+    """Mini-batch k-means (Sculley, 2010): each pass updates the centers from one batch.
+
+    ``coords`` carries a ``batch_col`` in ``0 .. batches-1`` (see
+    :func:`batched_points`); pass ``i`` reads batch ``i mod batches`` only.  Its
+    points are assigned, and each center moves toward the mean of its batch
+    points with a per-center rate of ``n_batch / n_seen``.  Centers without
+    batch points stay; none vanish.
     """
     dim = dimension(seeds)
     centers = [(cid, list(c)) for cid, c in seeds]
     seen = {cid: 0 for cid, _ in seeds}
     history, converged, done = [], False, 0
     while done < max_iter and not converged:
-        sample = coords.sample(fraction=batch_fraction, seed=seed + done)
+        sample = coords.where(F.col(batch_col) == F.lit(done % batches))
         stats = cluster_sums(assign(sample, centers), dim).collect()
         done += 1
         history.append((done, len(centers), float(sum(r["cost"] for r in stats))))

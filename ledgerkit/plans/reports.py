@@ -183,9 +183,10 @@ def run_kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return km.assign(coords, model).select("point_id", "cluster_id", "dist2")
 
 
-def run_kmeans_fit_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    seeds, coords = _seeded_points(spark, data_dir, keep=True)
-    return km.fit_minibatch(coords, seeds).frame(spark)
+def run_kmeans_fit_minibatch(spark: SparkSession, data_dir: str, batches: int = 10) -> DataFrame:
+    """Mini-batch k-means from the seeds: points are split once into batches, one batch per pass."""
+    seeds, coords = _seeded_points(spark, data_dir)
+    return km.fit_minibatch(km.batched_points(coords, batches), seeds, batches=batches).frame(spark)
 
 
 def run_kmeans_random_init(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

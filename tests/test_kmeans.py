@@ -165,8 +165,9 @@ def test_random_init_and_minibatch_lower_the_cost(spark):
     seeds = km.collect_centers(spark.read.parquet(f"{path}/seeds.parquet"))
     pts = km.point_coords(spark.read.parquet(f"{path}/points.parquet"), 2)
     seed_cost = km.kmeans_cost(pts, seeds).first().cost
-    mini = km.fit_minibatch(pts, seeds, batch_fraction=0.2, max_iter=10)
+    mini = km.fit_minibatch(km.batched_points(pts, 5), seeds, batches=5, max_iter=10)
     assert km.kmeans_cost(pts, mini.centers).first().cost < seed_cost
+    assert sum(mini.counts.values()) == 2 * pts.count()
     start = km.kmeans_parallel_init(pts, 10, 2)
     assert len(start) == 10
     fitted = km.fit(pts, start, max_iter=20)
