@@ -9,7 +9,7 @@ from a hash of the row, so a retried task puts every row in the same place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,9 +44,10 @@ def hot_keys(fact: DataFrame, key: str, share: float = 0.01, sample_rows: int =
     if n == 0:
         return {}
     sample = fact.select(key).sample(fraction=min(1.0, sample_rows / n), seed=seed).where(F.col(key).isNotNull())
-    total = sample.count()
-    counted = sample.groupBy(key).count().where(F.col("count") >= share * max(total, 1)).collect()
-    return {r[key]: int(n * r["count"] / max(total, 1)) for r in counted}
+    # One pass over the sample: the window runs over its distinct keys, at most ``sample_rows`` rows.
+    counted = sample.groupBy(key).count().withColumn("_total", F.sum("count").over(Window.partitionBy()))
+    rows = counted.where(F.col("count") >= F.lit(share) * F.col("_total")).collect()
+    return {r[key]: int(n * r["count"] / r["_total"]) for r in rows}
 
 
 def lookup(
