@@ -119,3 +119,11 @@ def test_no_job_uses_cross_products_or_python_rows(spark):
         text = plan(run(spark, data_dir("sf0.001")))
         for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert banned not in text, (run.__name__, banned)
+
+
+def test_hot_key_row_estimate_is_close(spark):
+    purchases = spark.read.parquet(f"{data_dir('sf0.1')}/purchases.parquet")
+    hot = lookup.hot_keys(purchases, "cust_id", share=0.01, sample_rows=50_000)
+    actual = purchases.where(F.col("cust_id") == 7).count()
+    assert set(hot) == {7}
+    assert abs(hot[7] - actual) <= 0.1 * actual
