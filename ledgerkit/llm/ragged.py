@@ -113,3 +113,31 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield mix((words[a:b] * _PLACE[: b - a]).sum(keepdims=True) + np.uint64(b - a))
             else:
                 yield np.zeros(0, np.uint64)
+
+
+def byte_ngrams(raw: np.ndarray, width: int, bits: int) -> np.ndarray:
+    """Hash, of ``bits`` bits, of the ``width`` (up to 8) bytes from each position that has as many after it."""
+    count = max(len(raw) - width + 1, 0)
+    packed = np.zeros(count, np.uint64)
+    for k in range(width):
+        packed |= raw[k : k + count].astype(np.uint64) << np.uint64(8 * k)
+    return (mix(packed) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def text_ngrams(column: pa.Array, width: int, bits: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Byte n-grams of texts between two spaces, A-Z lower-cased and white space read as spaces.
+
+    Yields for each slice of rows its range, the n-gram hashes, and for each the row that holds it.
+    """
+    raw, offsets = text_bytes(column)
+    for start, stop in row_slices(offsets):
+        sizes = np.diff(offsets[start : stop + 1])
+        at = np.cumsum(sizes + 2) - sizes - 2
+        row = np.repeat(np.arange(stop - start), sizes)
+        spaced = np.full(int(sizes.sum()) + 2 * len(sizes), ord(" "), np.uint8)
+        part = raw[offsets[start] : offsets[stop]]
+        spaced[np.arange(len(part)) + 2 * row + 1] = np.where(WHITE[part], np.uint8(ord(" ")), LOWER[part])
+        grams = byte_ngrams(spaced, width, bits)
+        owner = np.repeat(np.arange(stop - start), sizes + 2)
+        inside = owner[: len(grams)] == owner[width - 1 : width - 1 + len(grams)]
+        yield start, stop, grams[inside], owner[: len(grams)][inside]
