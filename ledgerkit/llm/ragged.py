@@ -70,11 +70,11 @@ def row_slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[
         start = stop
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, A-Z lower-cased, and the n + 1 offsets of each row's words."""
+def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For every word a 64-bit hash, A-Z lower-cased, its first and end byte; and the n + 1 offsets of each row's words."""
     size = len(raw)
     if not size:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     inside = ~WHITE[raw]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -88,7 +88,7 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     total = np.zeros(size + 1, np.uint64)
     np.cumsum(_BYTE[raw] * _power(_BASE, size), out=total[1:])
     hashes = mix((total[ends] - total[starts]) * _power(_INVERSE, size)[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return hashes, starts, ends, np.searchsorted(starts, offsets)
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -99,7 +99,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     raw, offsets = text_bytes(column)
     for start, stop in row_slices(offsets):
         part = offsets[start : stop + 1]
-        words, at = word_hashes(raw[part[0] : part[-1]], part - part[0])
+        words, _, _, at = word_spans(raw[part[0] : part[-1]], part - part[0])
         count = max(len(words) - width + 1, 0)
         joined = np.zeros(count, np.uint64)
         for k in range(width):
