@@ -21,7 +21,7 @@ from ledgerkit.llm.ragged import mix, shingle_sets
 from ledgerkit.llm.tables import arrow_map, by_ids, components, sorted_groups, written
 
 #: N-grams seen this often in one task's slice of the corpus are listed as frequent.
-FREQUENT_IN_SLICE = 4
+FREQUENT_IN_SLICE = 2
 #: Length of the list of frequent n-grams.  It decides the order in which n-grams are tried, never the result.
 FREQUENT_LISTED = 1 << 18
 #: N-grams shared by more documents than this are multiplied as blocks instead of as pairs.
@@ -53,9 +53,9 @@ def _frequent(docs: DataFrame, width: int) -> np.ndarray:
 
     top = (arrow_map(docs.select("text"), count, "gram long, docs long")
            .groupBy("gram").agg(F.sum("docs").alias("docs")).orderBy(F.desc("docs"), "gram").limit(FREQUENT_LISTED)
-           .toPandas().sort_values("gram"))
-    rank = np.clip(np.log2(top["docs"].to_numpy(np.float64) + 1).astype(np.uint64), 1, 15)
-    return np.stack([top["gram"].to_numpy(np.int64).view(np.uint64), rank.astype(np.uint64)])
+           .toArrow().sort_by("gram"))
+    rank = np.clip(np.log2(top["docs"].to_numpy() + 1), 1, 15)
+    return np.stack([top["gram"].to_numpy().view(np.uint64), rank.astype(np.uint64)])
 
 
 def _ordered(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -108,17 +108,20 @@ def _candidate_blocks(postings: DataFrame, percent: int) -> DataFrame:
     rare = rare.withColumns({"docs": F.count("*").over(gram), "least": F.min("doc").over(gram)}).filter("docs > 1")
     common = postings.filter("shiftrightunsigned(gram, 60) > 0")
     counted = common.groupBy("gram").agg(F.count("*").alias("docs"), F.min("doc").alias("least")).filter("docs > 1")
-    shared = written(rare.unionByName(common.join(counted, "gram")), "shared-grams")
-
-    few = shared.filter(F.col("docs") <= PAIR_BUCKET).select("gram", "doc", "n")
-    pairs = (few.select("gram", F.col("doc").alias("a"), F.col("n").alias("na"))
-             .join(few.select("gram", F.col("doc").alias("b"), F.col("n").alias("nb")), "gram")
+    # Documents that share a seldom n-gram stand together in one short list, all others alone.
+    alone = F.when(F.col("docs") > PAIR_BUCKET, F.col("doc")).alias("alone")
+    shared = written(rare.unionByName(common.join(counted, "gram")).groupBy("gram", "least", alone)
+                     .agg(F.sort_array(F.collect_list(F.struct("doc", "n"))).alias("held")).drop("gram"), "shared-grams")
+
+    pairs = (shared.filter("alone is null").select("held", F.posexplode("held").alias("at", "a"))
+             .select("a", F.explode(F.slice("held", F.col("at") + 2, PAIR_BUCKET)).alias("b"))
+             .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"), F.col("a.n").alias("na"), F.col("b.n").alias("nb"))
              .filter((F.col("a") < F.col("b")) & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")))
              .groupBy("a", "b", "na", "nb").agg(F.count("*").alias("overlap")))
     # Elements outside both prefixes can add at most what the larger remainder holds.
     rest = F.greatest(*(F.floor(percent * F.col(n) / F.lit(100)) for n in ("na", "nb")))
     pairs = pairs.filter((100 + percent) * (F.col("overlap") + rest) >= percent * (F.col("na") + F.col("nb")))
-    many = shared.filter(F.col("docs") > PAIR_BUCKET).select(F.col("least").alias("block"), "doc")
+    many = shared.filter("alone is not null").select(F.col("least").alias("block"), F.col("alone").alias("doc"))
     return (pairs.select(F.col("a").alias("block"), F.explode(F.array("a", "b")).alias("doc"))
             .unionByName(many).distinct())
 
@@ -180,7 +183,8 @@ def _links(docs: DataFrame, cells: DataFrame, width: int, percent: int) -> DataF
 
     wanted = written(cells.select("doc").distinct(), "candidates")
     sets = arrow_map(by_ids(docs, wanted, ["doc"], "left_semi").select("doc", "text"), whole, "doc long, grams binary")
-    return arrow_map(cells.join(sets, "doc").repartition("cell").sortWithinPartitions("cell"), multiply, "a long, b long")
+    met = by_ids(sets, cells, ["doc"], "inner").select("cell", "doc", "grams")
+    return arrow_map(met.repartition("cell").sortWithinPartitions("cell"), multiply, "a long, b long")
 
 
 def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

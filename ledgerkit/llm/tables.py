@@ -37,7 +37,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def by_ids(df: DataFrame, ids: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Semi or anti join with a written table of ids: broadcast while it is small, shuffled beyond that."""
+    """Join with a written table of ids: broadcast while it is small, shuffled beyond that."""
     return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, on, how)
 
 
