@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.llm.characters import SettledCharacters
 from ledgerkit.llm.tables import arrow_map, importable
 
 #: Longest piece that is encoded at once, in characters.
@@ -24,14 +25,21 @@ PIECE_CHARS = 32_768
 #: Tokens on each side of a cut that are first encoded again; their outer half must come back unchanged.
 WINDOW = 32
 #: Texts encoded or decoded before a batch is handed on.
-ROWS = 512
+ROWS = 256
+#: How a byte-level tokenizer splits text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Codec:
-    """A byte-level BPE tokenizer with the byte string of every token."""
+    """A byte-level BPE tokenizer whose ids follow the order of its merges.
+
+    tiktoken encodes with the same vocabulary, several times faster; texts with code points that the
+    two libraries may split differently go to the tokenizer itself.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
+        from tiktoken import Encoding
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -45,11 +53,17 @@ class Codec:
         self.token_bytes = {k: special[k] if k in special else bytes(byte[c] for c in t)
                             for t, k in self.tokenizer.get_vocab(with_added_tokens=True).items()}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        self.fast = Encoding("byte-level", pat_str=SPLIT, special_tokens={b.decode(): k for k, b in special.items()},
+                             mergeable_ranks={b: k for k, b in self.token_bytes.items() if k not in special})
+        self.characters = SettledCharacters()
+
+    def encode(self, text: str) -> np.ndarray:
+        if self.characters.all_in(text):
+            return np.array(self.fast.encode(text, allowed_special="all"), "<u4")
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The tokens of the joined text, from those of its two parts."""
@@ -64,7 +78,7 @@ class Codec:
             while b < len(right) and not opens(right[b]):
                 b += 1
             text = b"".join(self.token_bytes[int(t)] for t in (*left[a:], *right[:b])).decode()
-            middle, outer = self.encode([text])[0], size // 2
+            middle, outer = self.encode(text), size // 2
             if ((not a or np.array_equal(middle[:outer], left[a : a + outer]))
                     and (b == len(right) or np.array_equal(middle[-outer:], right[b - outer : b]))):
                 return np.concatenate([left[:a], middle, right[b:]])
@@ -110,7 +124,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
         for batch in batches:
             for k in range(0, batch.num_rows, ROWS):
                 part = batch.slice(k, ROWS)
-                ids = bpe.encode(part["text"].to_pylist())
+                ids = [bpe.encode(t) for t in part["text"].to_pylist()]
                 yield {name: part[name] for name in part.schema.names if name != "text"} | {
                     "n_tokens": np.array([len(i) for i in ids], np.int64),
                     "token_ids": pa.array([i.tobytes() for i in ids], pa.binary())}
@@ -149,8 +163,8 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             for k in range(0, batch.num_rows, ROWS):
                 part = batch.slice(k, ROWS)
-                ids = [np.frombuffer(i or b"", "<u4") for i in part["token_ids"].to_pylist()]
-                yield {name: part[name] for name in part.schema.names} | {"decoded": bpe.decode(ids)}
+                texts = [bpe.decode(np.frombuffer(i or b"", "<u4")) for i in part["token_ids"].to_pylist()]
+                yield {name: part[name] for name in part.schema.names} | {"decoded": pa.array(texts, pa.string())}
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
     return arrow_map(encoded, work, f"{fields}, decoded string")

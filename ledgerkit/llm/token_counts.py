@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.llm.characters import SettledCharacters
 from ledgerkit.llm.tables import arrow_map
 
 #: Words whose counts a worker remembers; it starts afresh beyond that.
@@ -31,11 +33,17 @@ class Counter:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
-        from tokenizers import Tokenizer
+        import regex
+        from tokenizers import Tokenizer, pre_tokenizers
 
         tokenizer = Tokenizer.from_str(definition)
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         parsed = json.loads(definition)
+        # The tokenizer's own steps for a lower-casing splitter, or None if it has others.
+        known = [n["type"] for n in parsed["normalizer"]["normalizers"]] == ["NFC", "Replace", "Lowercase"]
+        split = parsed["pre_tokenizer"]["pretokenizers"][0]
+        self.words = regex.compile(split["pattern"]["Regex"]) if known and split["behavior"] == "Removed" and split["invert"] else None
+        self.characters = SettledCharacters("Σ")  # its lower case depends on its place in the word
         special = sorted((t["content"] for t in parsed["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         vocab, end = parsed["model"]["vocab"], parsed["model"]["end_of_word_suffix"] or ""
@@ -45,21 +53,23 @@ class Counter:
         self.ranks = np.argsort(keys)
         self.keys = keys[self.ranks]
         self.results = np.array([vocab[a + b] for a, b in merges], np.int64)
-        # Symbol of each character of the byte alphabet, inside a word and at its end.
-        self.inner, self.last = np.full(512, -1, np.int64), np.full(512, -1, np.int64)
-        for token, number in vocab.items():
-            if len(token) == 1 and ord(token) < 512:
-                self.inner[ord(token)] = number
-            if token.endswith(end) and len(token) == len(end) + 1 and ord(token[0]) < 512:
-                self.last[ord(token[0])] = number
+        # Symbol of each byte, inside a word and at its end.  The byte alphabet writes printable characters as
+        # themselves and the other bytes, in order, as the characters from 256 on.
+        alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+        plain = {ord(c) for c in alphabet if ord(c) < 256}
+        others = iter(range(256, 512))
+        symbols = [chr(b) if b in plain else chr(next(others)) for b in range(256)]
+        self.inner = np.array([vocab[s] for s in symbols], np.int64)
+        self.last = np.array([vocab[s + end] for s in symbols], np.int64)
         self.known: dict[str, int] = {}
 
     def merge(self, words: list[str]) -> np.ndarray:
         """Number of symbols that survive in each word."""
-        counts = np.array([len(w) for w in words], np.int64)
-        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        symbols, ends = self.inner[characters], np.cumsum(counts) - 1
-        symbols[ends] = self.last[characters[ends]]
+        encoded = [w.encode() for w in words]
+        counts = np.array([len(w) for w in encoded], np.int64)
+        raw = np.frombuffer(b"".join(encoded), np.uint8)
+        symbols, ends = self.inner[raw], np.cumsum(counts) - 1
+        symbols[ends] = self.last[raw[ends]]
         word = np.repeat(np.arange(len(words)), counts)
         while len(symbols) > 1:
             pairs = np.where(word[1:] == word[:-1], symbols[:-1] * self.size + symbols[1:], -1)
@@ -90,13 +100,19 @@ class Counter:
             part = fresh[k : k + WORDS_AT_ONCE]
             self.known.update(zip(part, self.merge(part).tolist(), strict=True))
 
+    def split(self, text: str) -> list[str]:
+        """The words of a text without special tokens, as the tokenizer normalizes and splits it."""
+        if self.words and self.characters.all_in(text):
+            return self.words.findall(unicodedata.normalize("NFC", text).lower())
+        text = self.normalizer.normalize_str(text)
+        return [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
+
     def count(self, texts: list[str]) -> list[int]:
         special, split = [], []
         for text in texts:
             parts = self.special.split(text)
             special.append(len(parts) - 1)
-            split.append([w for p in parts if p
-                          for w, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(p))])
+            split.append([w for p in parts if p for w in self.split(p)])
         fresh = {w for words in split for w in words if w not in self.known}
         if fresh:
             if len(self.known) + len(fresh) > REMEMBERED_WORDS:

@@ -27,11 +27,24 @@ def test_joined_halves_equal_the_whole():
     codec = token_codec.Codec(open(BYTES, encoding="utf-8").read())
     texts = [mixed(rng, rng.randrange(1, 400)) for _ in range(500)] + ["".join(rng.choice("etaoin") for _ in range(3000)) for _ in range(20)]
     for text in texts + ODD:
-        whole = codec.encode([text])[0]
-        joined = codec.join_all(codec.encode(token_codec.pieces(text, rng.choice([3, 17, 90, 500]))))
+        whole = np.array(codec.tokenizer.encode(text, add_special_tokens=False).ids)
+        assert np.array_equal(whole, codec.encode(text)), text
+        joined = codec.join_all([codec.encode(p) for p in token_codec.pieces(text, rng.choice([3, 17, 90, 500]))])
         assert np.array_equal(whole, joined), text
 
 
+def test_every_character_splits_alike():
+    codec = token_codec.Codec(open(BYTES, encoding="utf-8").read())
+    counter = token_counts.Counter(open(WORDS, encoding="utf-8").read())
+    words = Tokenizer.from_file(WORDS)
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for k in range(0, len(characters), 400):
+        part = [c for c in characters[k : k + 400] if codec.characters.all_in(c)]
+        text = "".join(f"a{c}1{c}!{c} {c}B" for c in part)
+        assert codec.encode(text).tolist() == codec.tokenizer.encode(text, add_special_tokens=False).ids, hex(k)
+        assert counter.count([text]) == [len(words.encode(text, add_special_tokens=False).ids)], hex(k)
+
+
 def test_codec_equals_library(spark):
     texts = [*ODD, None, *(mixed(random.Random(k), 200) for k in range(5))]
     rows = [(k, t, "clash") for k, t in enumerate(texts)] + [(7, texts[7], "repeated"), (None, "no id " * 50, "x")]
