@@ -22,11 +22,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that earlier ones hold; a document with nothing left goes."""
-    had_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    cleaned = line_dedup.drop_repeated_lines(docs.withColumn("__had_words", had_words))
-    left = cleaned.filter(~F.col("__had_words") | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Documents without lines that earlier ones hold; copies of whole documents are left to the next stage."""
+    cleaned = line_dedup.drop_repeated_lines(docs, most=0.75)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

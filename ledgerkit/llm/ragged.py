@@ -124,13 +124,13 @@ def byte_ngrams(raw: np.ndarray, width: int, bits: int) -> np.ndarray:
     return (mix(packed) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def text_ngrams(column: pa.Array, width: int, bits: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_ngrams(column: pa.Array, width: int, bits: int, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Byte n-grams of texts between two spaces, A-Z lower-cased and white space read as spaces.
 
     Yields for each slice of rows its range, the n-gram hashes, and for each the row that holds it.
     """
     raw, offsets = text_bytes(column)
-    for start, stop in row_slices(offsets):
+    for start, stop in row_slices(offsets, limit):
         sizes = np.diff(offsets[start : stop + 1])
         at = np.cumsum(sizes + 2) - sizes - 2
         row = np.repeat(np.arange(stop - start), sizes)

@@ -6,6 +6,7 @@ labelled texts; a regularised logistic regression weighs these ratios.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,20 +58,27 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     bias = float(np.log(prior / (1 - prior)))
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(np.zeros(1 << BITS), bias)
-    found = [np.unique((row + start) << BITS | grams) for start, _, grams, row in text_ngrams(texts, WIDTH, BITS)]
-    keys = np.concatenate(found)
-    grams, label = keys & (1 << BITS) - 1, toxic[keys >> BITS]
-    toxic_in, in_all = np.bincount(grams, label, 1 << BITS), np.bincount(grams, minlength=1 << BITS)
+    def found() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Text and n-gram of each distinct pair, in small parts: training runs beside the driver program."""
+        for start, _, grams, row in text_ngrams(texts, WIDTH, BITS, 1 << 19):
+            keys = np.unique(row << BITS | grams)
+            yield (keys >> BITS) + start, keys & (1 << BITS) - 1
+
+    toxic_in, in_all = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    for row, grams in found():
+        toxic_in += np.bincount(grams, toxic[row], 1 << BITS)
+        in_all += np.bincount(grams, minlength=1 << BITS)
     other_in = in_all - toxic_in
     ratio = np.log((toxic_in + 1) / (toxic_in + 1).sum()) - np.log((other_in + 1) / (other_in + 1).sum())
     share = toxic.mean()
     deviation = np.abs(toxic_in - in_all * share) / np.sqrt(np.maximum(in_all, 1) * share * (1 - share))
     ratio[(deviation < LEAST_DEVIATION) | (np.abs(ratio) < LEAST_RATIO)] = 0
-    keys = keys[ratio[grams] != 0]
-    if not len(keys):
+    if not ratio.any():
         return ToxicityModel(np.zeros(1 << BITS), bias)
-    used, column = np.unique(keys & (1 << BITS) - 1, return_inverse=True)
-    row, value, size = keys >> BITS, ratio[used][column], len(toxic)
+    chosen = [(row[ratio[grams] != 0], grams[ratio[grams] != 0]) for row, grams in found()]
+    row, grams = (np.concatenate(c) for c in zip(*chosen, strict=True))
+    used, column = np.unique(grams, return_inverse=True)
+    value, size = ratio[grams], len(toxic)
 
     weights = np.zeros(len(used) + 1)  # the last one is the bias
     weights[-1] = bias
