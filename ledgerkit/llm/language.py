@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.ragged import text_ngrams
-from ledgerkit.llm.tables import importable
+from ledgerkit.llm.tables import ready_workers
 from ledgerkit.llm.toxicity import held_out
 
 #: Length of the n-grams in bytes, bits of their hash, and size of an embedding.
@@ -99,7 +99,7 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
 def predict(model: LanguageModel, text: Column) -> Column:
     """A struct (lang_pred, score) for a text column."""
     spark = SparkSession.getActiveSession()
-    importable(spark)
+    ready_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -46,7 +46,7 @@ def _frequent(docs: DataFrame, width: int) -> np.ndarray:
             for found in shingle_sets(batch["text"], width):
                 held.append(found & _RARE)
                 size += len(found)
-                if size > 4_000_000:
+                if size > 2_000_000:
                     yield listed()
                     held, size = [], 0
         yield listed()

@@ -15,7 +15,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 #: Texts are hashed in slices of about this many bytes, which bounds the temporary arrays.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _random = np.random.default_rng(20240607)
 _BYTE = _random.integers(0, 1 << 64, 256, dtype=np.uint64)[LOWER]

@@ -17,16 +17,21 @@ from ledgerkit.session import work_dir
 BROADCAST_ROWS = 2_000_000
 
 
-def importable(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the package from where the driver program found it.
+def ready_workers(spark: SparkSession) -> None:
+    """Prepare Python workers for texts: the package can be imported, and Arrow batches are small.
 
-    A cluster whose machines lack the package gets it through ``--py-files``.
+    Workers on this machine import the package from where the driver program found it; a cluster whose
+    machines lack it gets it through ``--py-files``.  Batches hold at most 1,000 rows unless the
+    session sets its own number, because single texts can be long.
     """
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     env = spark.sparkContext.environment
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if root not in paths:
         env["PYTHONPATH"] = os.pathsep.join([root, *paths])
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(rows, "10000") == "10000":
+        spark.conf.set(rows, "1000")
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -71,8 +76,9 @@ def arrow_map(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
-    importable(df.sparkSession)
+    ready_workers(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.characters import SettledCharacters
-from ledgerkit.llm.tables import arrow_map, importable
+from ledgerkit.llm.tables import arrow_map, ready_workers
 
 #: Longest piece that is encoded at once, in characters.
 PIECE_CHARS = 32_768
@@ -109,12 +109,13 @@ def _definition(df: DataFrame, path: str):
 
 
 def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-           piece_chars: int = PIECE_CHARS) -> DataFrame:
+           piece_chars: int = PIECE_CHARS, decoded: bool = False) -> DataFrame:
     """Token ids of every text, as the tokenizer's own ``encode`` gives them without added special tokens.
 
     Returns ``id_col`` (long), ``n_tokens`` and ``token_ids``, a binary of little-endian unsigned
     32-bit integers, one row per input row.  Null texts count as empty and have no tokens.  Null and
-    repeated ids are kept.  Other columns are ignored.
+    repeated ids are kept.  Other columns are ignored.  With ``decoded``, that column has the text that
+    the ids decode to.
     """
     definition = _definition(docs, tokenizer_path)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -125,9 +126,11 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
             for k in range(0, batch.num_rows, ROWS):
                 part = batch.slice(k, ROWS)
                 ids = [bpe.encode(t) for t in part["text"].to_pylist()]
-                yield {name: part[name] for name in part.schema.names if name != "text"} | {
+                done = {name: part[name] for name in part.schema.names if name != "text"} | {
                     "n_tokens": np.array([len(i) for i in ids], np.int64),
                     "token_ids": pa.array([i.tobytes() for i in ids], pa.binary())}
+                whole_texts = decoded and "piece" not in done
+                yield done | ({"decoded": pa.array(map(bpe.decode, ids), pa.string())} if whole_texts else {})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -142,14 +145,16 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
         group = group.drop_duplicates("piece").sort_values("piece")
         ids = codec(definition.value).join_all([np.frombuffer(i, "<u4") for i in group["token_ids"]])
         one = {"id": group["id"].iloc[0], "n_tokens": len(ids), "token_ids": ids.tobytes()}
+        if decoded:
+            one["decoded"] = codec(definition.value).decode(ids)
         return pd.DataFrame([one] * copies).astype({"id": "Int64"})
 
-    schema = "id long, n_tokens long, token_ids binary"
+    schema = "id long, n_tokens long, token_ids binary" + ", decoded string" * decoded
     short = arrow_map(rows.filter(F.length("text") <= piece_chars), encoded, schema)
     long = rows.filter(F.length("text") > piece_chars).withColumn("name", F.sha2("text", 256))
     spread = arrow_map(long, cut, "id long, name string, piece long, text string").repartition("id", "name", "piece")
     parts = arrow_map(spread, encoded, "id long, name string, piece long, n_tokens long, token_ids binary")
-    importable(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     whole = parts.groupBy("id", "name").applyInPandas(joined, schema)
     return short.unionByName(whole).withColumnRenamed("id", id_col)
 
@@ -172,7 +177,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Per document the token count and SHA-256 digests of its ids and of the text decoded from them."""
-    done = decode(encode(docs, tokenizer_path), tokenizer_path)
+    done = encode(docs, tokenizer_path, decoded=True)
     return done.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.ragged import text_ngrams
-from ledgerkit.llm.tables import importable
+from ledgerkit.llm.tables import ready_workers
 
 #: Length of the n-grams in bytes, and bits of their hash.
 WIDTH, BITS = 4, 20
@@ -109,7 +109,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
 def score(model: ToxicityModel, text: Column) -> Column:
     """The model's score of a text column; null texts count as empty."""
     spark = SparkSession.getActiveSession()
-    importable(spark)
+    ready_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

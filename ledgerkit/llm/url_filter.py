@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.ragged import SLICE_BYTES, byte_ngrams, row_slices, text_bytes
-from ledgerkit.llm.tables import importable
+from ledgerkit.llm.tables import ready_workers
 
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 #: Characters of context at most, and bits of the hash that counts are kept under.
@@ -75,7 +75,7 @@ class UrlModel:
         """Per URL the mean over its characters of log P(blocked) - log P(allowed)."""
         raw, offsets = _marked(urls)
         out = np.zeros(len(urls))
-        for start, stop in row_slices(offsets, SLICE_BYTES // 4):
+        for start, stop in row_slices(offsets, SLICE_BYTES):
             part = raw[offsets[start] : offsets[stop]]
             at = offsets[start : stop + 1] - offsets[start]
             row = np.repeat(np.arange(stop - start), np.diff(at))
@@ -143,7 +143,7 @@ def judge_urls(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col:
     difference, margin = F.lit(0.0), 0.0
     if len(allowed) and len(blocked):
         model = fit(allowed, blocked)
-        importable(pages.sparkSession)
+        ready_workers(pages.sparkSession)
         shared, margin = pages.sparkSession.sparkContext.broadcast(model), model.margin
 
         @F.arrow_udf("double")

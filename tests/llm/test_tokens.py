@@ -50,6 +50,8 @@ def test_codec_equals_library(spark):
     rows = [(k, t, "clash") for k, t in enumerate(texts)] + [(7, texts[7], "repeated"), (None, "no id " * 50, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")
     done = token_codec.decode(token_codec.encode(docs, BYTES, piece_chars=64), BYTES).collect()
+    at_once = token_codec.encode(docs, BYTES, piece_chars=64, decoded=True).collect()
+    assert sorted(at_once, key=repr) == sorted(done, key=repr)
     library = Tokenizer.from_file(BYTES)
     expected = []
     for number, text, _ in rows:
