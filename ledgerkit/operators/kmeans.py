@@ -18,7 +18,6 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +32,7 @@ from ledgerkit.functions.vectors import (
     squared_distance,
 )
 from ledgerkit.session import work_dir
+from ledgerkit.sources.tables import read_if_written
 
 Centers = list  # list of (cluster_id, [coordinates]) sorted by id
 
@@ -241,11 +241,8 @@ def _moved_within(old: Centers, new: Centers, tol: float) -> bool:
 
 
 def _load_state(spark: SparkSession, state_dir: str):
-    try:
-        rows = spark.read.parquet(state_dir).collect()
-    except AnalysisException:
-        return []
-    return rows
+    saved = read_if_written(spark, f"{state_dir}/pass_*", STATE_SCHEMA)
+    return [] if saved is None else saved.collect()
 
 
 def _save_state(spark: SparkSession, state_dir: str, pass_no: int, centers: Centers, counts: dict,

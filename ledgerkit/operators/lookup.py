@@ -21,16 +21,14 @@ _WIDTH = {
 }
 
 
-def estimated_row_bytes(df: DataFrame) -> int:
-    """A rough in-memory width of one row (strings counted as 32 bytes)."""
-    return 16 + sum(_WIDTH.get(type(f.dataType), 32) for f in df.schema.fields)
-
-
 def fits_broadcast(dim: DataFrame, limit_bytes: int) -> bool:
-    """Count the dimension and compare its estimated size with the limit."""
+    """Measure the dimension, strings by their length, and compare it with the limit."""
     if limit_bytes <= 0:
         return False
-    return dim.count() * estimated_row_bytes(dim) <= limit_bytes
+    fixed = 16 + sum(_WIDTH.get(type(f.dataType), 16) for f in dim.schema.fields)
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in dim.schema.fields if isinstance(f.dataType, T.StringType)]
+    size = dim.agg(F.sum(sum(texts, F.lit(fixed)).cast("bigint"))).first()[0]
+    return (size or 0) <= limit_bytes
 
 
 def hot_keys(fact: DataFrame, key: str, share: float = 0.01, sample_rows: int = 200_000, seed: int = 17) -> dict:
@@ -70,13 +68,12 @@ def lookup(
     if fits_broadcast(dim, broadcast_bytes):
         return fact.join(F.broadcast(dim), key, how)
     hot = hot_keys(fact, key, share=hot_share)
-    if not hot:
-        return fact.join(dim, key, how)
-    salts = None
+    # Null keys match nothing, so their rows go wherever there is room.
+    salts = F.when(F.col(key).isNull(), F.lit(max_salts))
     for k, rows in hot.items():
         count = F.lit(int(min(max_salts, max(2, -(-rows // rows_per_salt)))))
-        salts = F.when(F.col(key) == F.lit(k), count) if salts is None else salts.when(F.col(key) == F.lit(k), count)
+        salts = salts.when(F.col(key) == F.lit(k), count)
     salts = salts.otherwise(F.lit(1))
     salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(*fact.columns), salts).cast("int"))
-    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted_dim = dim.where(F.col(key).isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")

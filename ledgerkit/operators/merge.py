@@ -8,21 +8,25 @@ Rerunning it writes the same next version again.
 
 Keyed merges keep, per key, the row that is greatest in an order (newest file
 line, latest arrival), so applying the same changes twice, or in any split into
-batches, gives the same table.  Additive merges (running totals) record which
-batches they applied and skip them when they come again.
+batches, gives the same table.
+
+Running totals are kept as one partition of per-customer totals for each batch.
+A batch that comes again unchanged is skipped, so a merge costs as much as the
+batches that are new.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerkit.operators.versions import latest_by
 from ledgerkit.schemas import MONEY_SUM
+from ledgerkit.sources.tables import read_if_written
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -31,10 +35,8 @@ LOG_SCHEMA = T.StructType([
 
 
 def _log(spark: SparkSession, root: str) -> list:
-    try:
-        return spark.read.parquet(f"{root}/_log").collect()
-    except AnalysisException:
-        return []
+    log = read_if_written(spark, f"{root}/_log", LOG_SCHEMA)
+    return [] if log is None else log.collect()
 
 
 def current_version(spark: SparkSession, root: str) -> int:
@@ -42,10 +44,6 @@ def current_version(spark: SparkSession, root: str) -> int:
     return max((r["version"] for r in rows), default=0)
 
 
-def applied_batches(spark: SparkSession, root: str) -> set:
-    return {r["batch"] for r in _log(spark, root) if r["batch"] is not None}
-
-
 def read_version(spark: SparkSession, root: str, schema: T.StructType, version: int | None = None) -> DataFrame:
     """The table at ``version`` (default: the latest committed), empty before the first commit."""
     version = current_version(spark, root) if version is None else version
@@ -82,26 +80,46 @@ TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def add_purchase_batches(root: str, purchases: DataFrame, batch_col: str = "batch") -> DataFrame:
-    """Add the per-customer counts and totals of every batch not yet applied.
+BATCH_SCHEMA = T.StructType([*TOTALS_SCHEMA.fields, T.StructField("batch", T.StringType())])
+
+
+def _batches(spark: SparkSession, root: str) -> DataFrame:
+    stored = read_if_written(spark, f"{root}/batches", BATCH_SCHEMA)
+    return spark.createDataFrame([], BATCH_SCHEMA) if stored is None else stored
+
 
-    ``purchases`` carries a ``batch_col`` (for example the arrival date as
-    text).  Batches already recorded in the log are skipped, so applying a batch
-    twice changes nothing.  All new batches are added in one commit; because
-    addition is associative this equals applying them one after another.
+def applied_batches(spark: SparkSession, root: str) -> set:
+    return {r[0] for r in _batches(spark, root).select("batch").distinct().collect()}
+
+
+def _signatures(totals: DataFrame) -> dict:
+    """Per batch its number of purchases and a fingerprint of its customers' totals; one row per batch."""
+    print_ = F.sum(F.xxhash64("cust_id", "num_txns", "total_sum").cast("decimal(38,0)"))
+    return {r[0]: tuple(r)[1:] for r in totals.groupBy("batch").agg(F.sum("num_txns"), print_).collect()}
+
+
+def add_purchase_batches(root: str, purchases: DataFrame, batch_col: str = "batch", replace: bool = False) -> DataFrame:
+    """Add the per-customer counts and totals of every new batch; returns the totals over all batches.
+
+    ``purchases`` carries a ``batch_col`` (for example the arrival date as text) and holds each of its
+    batches whole.  A batch applied before changes nothing when it comes again with the same rows.  If
+    its rows differ, ``replace`` puts the new ones in place of the old; without it that is an error,
+    because adding them could count purchases twice.
     """
     spark = purchases.sparkSession
-    done = sorted(applied_batches(spark, root))
-    pending = purchases.where(~F.col(batch_col).isin(done)) if done else purchases
-    batches = [r[0] for r in pending.select(batch_col).distinct().collect()]
-    if not batches:
-        return read_version(spark, root, TOTALS_SCHEMA)
-    delta = pending.groupBy("cust_id").agg(
-        F.count(F.lit(1)).alias("num_txns"), F.sum("total").cast(MONEY_SUM).alias("total_sum")
-    )
-    current = read_version(spark, root, TOTALS_SCHEMA)
-    merged = current.unionByName(delta).groupBy("cust_id").agg(
+    staged = f"{root}/_staging/{uuid.uuid4().hex}"
+    (purchases.groupBy("cust_id", F.col(batch_col).cast("string").alias("batch"))
+     .agg(F.count(F.lit(1)).alias("num_txns"), F.sum("total").cast(MONEY_SUM).alias("total_sum"))
+     .select(*BATCH_SCHEMA.names).write.parquet(staged))
+    totals = spark.read.schema(BATCH_SCHEMA).parquet(staged)
+    known, given = _signatures(_batches(spark, root)), _signatures(totals)
+    changed = sorted(b for b in given if b in known and given[b] != known[b])
+    if changed and not replace:
+        raise ValueError(f"batches applied before came with other rows: {', '.join(changed[:5])}")
+    fresh = sorted([b for b in given if b not in known] + changed)
+    if fresh:
+        (totals.where(F.col("batch").isin(fresh)).repartition("batch").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/batches"))
+    return _batches(spark, root).groupBy("cust_id").agg(
         F.sum("num_txns").cast("bigint").alias("num_txns"), F.sum("total_sum").cast(MONEY_SUM).alias("total_sum")
     )
-    version = commit(spark, root, merged, sorted(str(b) for b in batches))
-    return read_version(spark, root, TOTALS_SCHEMA, version)

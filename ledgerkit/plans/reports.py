@@ -29,10 +29,10 @@ def run_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_totals(read_purchases(spark, data_dir))
 
 
-def run_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_customer_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The customer summary; purchases of unknown customers (ids and counts) are written as a side output."""
     summary, unknown = reports.customer_summary_with_unknown(*_cp(spark, data_dir))
-    unknown.write.parquet(work_dir(spark, "unknown_customers"))
+    unknown.write.parquet(folder or work_dir(spark, "unknown_customers"))
     return summary
 
 
@@ -151,14 +151,15 @@ def run_kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return km.kmeans_cost(coords, seeds)
 
 
-def run_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_kmeans_fit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fit from the seeds, saving every pass (a rerun on the same folder resumes).
 
     The points that cannot be clustered are written as a side output.
     """
     seeds, coords = _seeded_points(spark, data_dir, keep=True)
-    root = work_dir(spark, "kmeans_fit")
-    km.invalid_points(read_points(spark, data_dir), km.dimension(seeds)).write.parquet(f"{root}/invalid_points")
+    root = folder or work_dir(spark, "kmeans_fit")
+    km.invalid_points(read_points(spark, data_dir), km.dimension(seeds)).write.mode("ignore").parquet(
+        f"{root}/invalid_points")
     result = km.fit(coords, seeds, state_dir=f"{root}/passes")
     return result.frame(spark)
 
@@ -174,10 +175,10 @@ def run_kmeans_fit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return km.fit(coords, seeds).cost_frame(spark)
 
 
-def run_kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_kmeans_predict(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fit from the seeds, save the model as a table, then label points from the saved model."""
     seeds, coords = _seeded_points(spark, data_dir, keep=True)
-    model_path = work_dir(spark, "kmeans_model")
+    model_path = folder or work_dir(spark, "kmeans_model")
     km.centers_frame(spark, km.fit(coords, seeds).centers).write.parquet(model_path)
     model = km.collect_centers(spark.read.parquet(model_path))
     return km.assign(coords, model).select("point_id", "cluster_id", "dist2")
@@ -254,35 +255,29 @@ def run_approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- merges
 
 
-def run_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_customer_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert every customer extract row into a customer table keyed by id."""
     from ledgerkit.operators.merge import merge_latest
     from ledgerkit.schemas import CUSTOMER_LOAD_ORDER
 
-    return merge_latest(work_dir(spark, "customer_table"), read_customers(spark, data_dir), ["cust_id"],
+    return merge_latest(folder or work_dir(spark, "customer_table"), read_customers(spark, data_dir), ["cust_id"],
                         CUSTOMER_LOAD_ORDER)
 
 
-def run_purchase_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_purchase_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert every purchase delivery into a purchase table keyed by purchase id."""
     from ledgerkit.operators.merge import merge_latest
 
-    return merge_latest(work_dir(spark, "purchase_table"), read_purchases(spark, data_dir), ["txn_id"],
+    return merge_latest(folder or work_dir(spark, "purchase_table"), read_purchases(spark, data_dir), ["txn_id"],
                         ["ingested_at"])
 
 
-def run_customer_totals_incremental(spark: SparkSession, data_dir: str, months_per_commit: int = 3) -> DataFrame:
-    """Daily purchase batches (by UTC arrival date) added to a stored totals table, a quarter per commit."""
+def run_customer_totals_incremental(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Daily purchase batches (by UTC arrival date) merged into a stored totals table, each day its own batch."""
     from ledgerkit.operators.merge import add_purchase_batches
 
-    root = work_dir(spark, "customer_totals")
     purchases = read_purchases(spark, data_dir).withColumn("batch", utc_day("ingested_at").cast("string"))
-    months = sorted(r[0] for r in purchases.select(F.substring("batch", 1, 7)).distinct().collect())
-    result = None
-    for i in range(0, len(months), months_per_commit):
-        chunk = months[: i + months_per_commit]
-        result = add_purchase_batches(root, purchases.where(F.substring("batch", 1, 7).isin(chunk)))
-    return result
+    return add_purchase_batches(folder or work_dir(spark, "customer_totals"), purchases)
 
 
 def run_country_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,26 +19,26 @@ from ledgerkit.operators.lookup import lookup
 from ledgerkit.session import work_dir
 from ledgerkit.sources import landing
 from ledgerkit.sources import report_text as rt
-from ledgerkit.sources.tables import read_customers, read_purchases, read_raw_lines
+from ledgerkit.sources.tables import read_customers, read_if_written, read_purchases, read_raw_lines
 
 # ---------------------------------------------------------------- scans
 
 
-def _quarantined(spark: SparkSession, parsed: DataFrame, source: str, name: str) -> None:
-    landing.quarantine(parsed, source).write.parquet(f"{work_dir(spark, name)}/quarantine")
+def _quarantined(spark: SparkSession, parsed: DataFrame, source: str, name: str, folder: str | None) -> None:
+    landing.quarantine(parsed, source).write.parquet(f"{folder or work_dir(spark, name)}/quarantine")
 
 
-def run_scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_scan_customers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Typed customer rows; the lines that do not fit are written to a quarantine table."""
     parsed = landing.parse_customers(landing.lines_of(read_raw_lines(spark, data_dir), landing.CUSTOMER_MARK))
-    _quarantined(spark, parsed, "customer", "scan_customers")
+    _quarantined(spark, parsed, "customer", "scan_customers", folder)
     return landing.usable(parsed, [name for name, _, _ in landing.CUSTOMER_LAYOUT])
 
 
-def run_scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_scan_transactions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Typed transaction rows; the lines that do not fit are written to a quarantine table."""
     parsed = landing.parse_transactions(landing.lines_of(read_raw_lines(spark, data_dir), landing.TRANSACTION_MARK))
-    _quarantined(spark, parsed, "transaction", "scan_transactions")
+    _quarantined(spark, parsed, "transaction", "scan_transactions", folder)
     return landing.usable(parsed, [name for name, _, _ in landing.TRANSACTION_LAYOUT])
 
 
@@ -47,10 +46,10 @@ def run_scan_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.scan_routed(read_raw_lines(spark, data_dir))
 
 
-def run_scan_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_scan_points(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Point vectors; the lines that are not vectors of finite numbers go to a quarantine table."""
     parsed = landing.parse_points(landing.lines_of(read_raw_lines(spark, data_dir), landing.POINT_MARK))
-    _quarantined(spark, parsed, "point", "scan_points")
+    _quarantined(spark, parsed, "point", "scan_points", folder)
     return landing.usable(parsed, ["features"])
 
 
@@ -69,38 +68,38 @@ def run_customer_totals_raw_keys(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- report text of the table reports
 
 
-def _written(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
-    rt.write_report(lines, work_dir(spark, name))
+def _written(spark: SparkSession, lines: DataFrame, name: str, folder: str | None) -> DataFrame:
+    rt.write_report(lines, folder or work_dir(spark, name))
     return lines
 
 
-def run_country_range_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_country_range_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     rows = reports.customers_in_country_range(read_customers(spark, data_dir))
-    return _written(spark, rt.country_range_lines(rows), "country_range_lines")
+    return _written(spark, rt.country_range_lines(rows), "country_range_lines", folder)
 
 
-def run_customer_totals_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_customer_totals_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     totals = reports.customer_totals(read_purchases(spark, data_dir))
-    return _written(spark, rt.customer_totals_lines(totals), "customer_totals_lines")
+    return _written(spark, rt.customer_totals_lines(totals), "customer_totals_lines", folder)
 
 
-def run_customer_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_customer_summary_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     summary = reports.customer_summary(read_customers(spark, data_dir), read_purchases(spark, data_dir))
-    return _written(spark, rt.customer_summary_lines(summary), "customer_summary_lines")
+    return _written(spark, rt.customer_summary_lines(summary), "customer_summary_lines", folder)
 
 
-def run_country_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_country_summary_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     summary = reports.country_summary(read_customers(spark, data_dir), read_purchases(spark, data_dir))
-    return _written(spark, rt.country_summary_lines(summary), "country_summary_lines")
+    return _written(spark, rt.country_summary_lines(summary), "country_summary_lines", folder)
 
 
-def run_centers_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_centers_text(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fit k-means from the seeds and write the centers as a center file (one file, cluster order)."""
     from ledgerkit.plans.reports import _seeded_points
 
     seeds, coords = _seeded_points(spark, data_dir, keep=True)
     centers = km.centers_frame(spark, km.fit(coords, seeds).centers)
-    rt.write_center_file(centers, work_dir(spark, "centers_text"))
+    rt.write_center_file(centers, folder or work_dir(spark, "centers_text"))
     return rt.center_lines(centers)
 
 
@@ -184,29 +183,29 @@ def write_report_job(out: ReportOutput, lines: DataFrame, out_dir: str) -> None:
         out.unknown.write.mode("errorifexists").parquet(f"{out_dir}/unknown_customers")
 
 
-def run_country_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = work_dir(spark, "country_range_report")
+def run_country_range_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    root = folder or work_dir(spark, "country_range_report")
     out = country_range_report(read_raw_lines(spark, data_dir), stage_dir=f"{root}/parsed")
     write_report_job(out, rt.country_range_lines(out.result), root)
     return out.result
 
 
-def run_customer_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = work_dir(spark, "customer_totals_report")
+def run_customer_totals_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    root = folder or work_dir(spark, "customer_totals_report")
     out = customer_totals_report(read_raw_lines(spark, data_dir), stage_dir=f"{root}/parsed")
     write_report_job(out, rt.customer_totals_lines(out.result), root)
     return out.result
 
 
-def run_customer_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = work_dir(spark, "customer_summary_report")
+def run_customer_summary_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    root = folder or work_dir(spark, "customer_summary_report")
     out = customer_summary_report(read_raw_lines(spark, data_dir), stage_dir=f"{root}/parsed")
     write_report_job(out, rt.customer_summary_lines(out.result), root)
     return out.result
 
 
-def run_country_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = work_dir(spark, "country_summary_report")
+def run_country_summary_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    root = folder or work_dir(spark, "country_summary_report")
     out = country_summary_report(read_raw_lines(spark, data_dir), stage_dir=f"{root}/parsed")
     write_report_job(out, rt.country_summary_lines(out.result), root)
     return out.result
@@ -227,9 +226,8 @@ def kmeans_job(lines: DataFrame, out_dir: str, max_iter: int = km.MAX_PASSES) ->
     seeds = km.collect_centers(landing.scan_centers(lines))
     dim = km.dimension(seeds)
     parsed = landing.parse_points(landing.lines_of(lines, landing.POINT_MARK), dim)
-    try:
-        coords = spark.read.parquet(f"{out_dir}/points")
-    except AnalysisException:
+    coords = read_if_written(spark, f"{out_dir}/points")
+    if coords is None:
         landing.quarantine(parsed, "point").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
         valid = parsed.where(F.col("reason").isNull())
         valid.select(*[F.col("features")[j].alias(x) for j, x in enumerate(km.coord_names(dim))]).write.mode(
@@ -238,12 +236,12 @@ def kmeans_job(lines: DataFrame, out_dir: str, max_iter: int = km.MAX_PASSES) ->
         coords = spark.read.parquet(f"{out_dir}/points")
     result = km.fit(coords, seeds, max_iter=max_iter, state_dir=f"{out_dir}/passes")
     final = result.frame(spark)
-    rt.write_center_file(final, f"{out_dir}/centers_{result.iterations}")
+    rt.write_center_file(final, f"{out_dir}/centers_{result.iterations}", mode="ignore")
     return final
 
 
-def run_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kmeans_job(read_raw_lines(spark, data_dir), work_dir(spark, "kmeans_job"))
+def run_kmeans_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    return kmeans_job(read_raw_lines(spark, data_dir), folder or work_dir(spark, "kmeans_job"))
 
 
 # ---------------------------------------------------------------- landing load
@@ -279,7 +277,7 @@ TYPED_TABLES = {
 
 def _overwrite_partition(rows: DataFrame, path: str) -> None:
     """Replace only the ``load_id`` partitions present in ``rows``."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path)
+    rows.repartition("load_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path)
 
 
 def load_landing(lines: DataFrame, target: str) -> DataFrame:
@@ -287,25 +285,20 @@ def load_landing(lines: DataFrame, target: str) -> DataFrame:
 
     Writes ``target/<kind>`` (customer, transaction, point, seed) and
     ``target/quarantine`` partitioned by ``load_id``, then records the files in
-    ``target/manifest``.  The load id is derived from the set of new files, so a
-    load that stopped before recording its files rewrites the same partitions
-    when run again instead of adding rows twice.  Returns the per-file report of
+    ``target/manifest``.  Each file has its own load id, so a file whose load
+    stopped before it was recorded replaces only its own rows when it is loaded
+    again, whatever other files come with it.  Returns the per-file report of
     every file loaded so far: kind, lines, loaded and rejected lines.
     """
     spark = lines.sparkSession
     manifest_path = f"{target}/manifest"
-    try:
-        done = spark.read.parquet(manifest_path).select("path").distinct().withColumn("_loaded", F.lit(True))
+    manifest, fresh = read_if_written(spark, manifest_path), lines
+    if manifest is not None:
+        done = manifest.select("path").distinct().withColumn("_loaded", F.lit(True))
         fresh = lookup(lines, done, "path", "left").where(F.col("_loaded").isNull()).drop("_loaded")
-    except AnalysisException:
-        fresh = lines
     staged_path = f"{target}/_staging/{uuid.uuid4().hex}"
     _parse_all(fresh).write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    load_id = staged.agg(F.bit_xor(F.xxhash64("path"))).collect()[0][0]
-    if load_id is None:
-        return spark.read.parquet(manifest_path)
-    staged = staged.withColumn("load_id", F.lit(int(load_id)))
+    staged = spark.read.parquet(staged_path).withColumn("load_id", F.xxhash64("path"))
     for kind, cols in TYPED_TABLES.items():
         rows = staged.where((F.col("kind") == kind) & F.col("ok")).select(
             "path", "line_no", *[F.col(src).alias(dst) for src, dst in cols], "load_id"
@@ -315,14 +308,13 @@ def load_landing(lines: DataFrame, target: str) -> DataFrame:
     _overwrite_partition(bad, f"{target}/quarantine")
     report = staged.groupBy("path", "kind").agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("ok"), 1)).alias("loaded")
-    ).select("path", "kind", "lines", "loaded", (F.col("lines") - F.col("loaded")).alias("rejected"),
-             F.lit(int(load_id)).alias("load_id"))
+    ).select("path", "kind", "lines", "loaded", (F.col("lines") - F.col("loaded")).alias("rejected"))
     report.write.mode("append").parquet(manifest_path)
     return spark.read.parquet(manifest_path).select("path", "kind", "lines", "loaded", "rejected")
 
 
-def run_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_landing(read_raw_lines(spark, data_dir), work_dir(spark, "landing"))
+def run_landing_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    return load_landing(read_raw_lines(spark, data_dir), folder or work_dir(spark, "landing"))
 
 
 # ---------------------------------------------------------------- DuckDB statements over raw_lines

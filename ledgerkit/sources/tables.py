@@ -6,7 +6,22 @@ column pruning and filter pushdown in the scan; nothing here collects data.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+#: What Spark reports for a folder that is missing, or in which no file was ever committed.
+_NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write; any other error is raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in _NOTHING_WRITTEN:
+            return None
+        raise
 
 
 def table_path(base_dir: str, name: str) -> str:

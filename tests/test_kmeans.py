@@ -108,6 +108,20 @@ def test_resume_continues_after_last_saved_pass(spark, scratch):
     assert [h[0] for h in resumed.history] == list(range(1, straight.iterations + 1))
 
 
+def test_saved_passes_are_not_run_again(spark, scratch):
+    points = spark.createDataFrame([(k, [float(k % 10), 0.0]) for k in range(50)], "point_id long, features array<double>")
+    pts, seeds, state = km.point_coords(points, 2), [(1, [0.0, 0.0]), (2, [9.0, 0.0])], f"{scratch}/passes"
+    km.fit(pts, seeds, max_iter=1, state_dir=state)
+    # Move the saved centers: a fit that resumes starts from them, one that starts afresh does not.
+    saved = spark.read.parquet(f"{state}/pass_0001").collect()
+    moved = [r.asDict() | {"center": [100.0 * r.cluster_id, 0.0]} for r in saved]
+    spark.createDataFrame(moved, km.STATE_SCHEMA).write.mode("overwrite").parquet(f"{state}/pass_0001")
+    resumed = km.fit(pts, seeds, max_iter=2, state_dir=state)
+    assert resumed.iterations == 2 and [cid for cid, _ in resumed.centers] == [1]
+    again = km.fit(pts, seeds, max_iter=2, state_dir=state)
+    assert (again.centers, again.counts, again.history) == (resumed.centers, resumed.counts, resumed.history)
+
+
 def test_cluster_stats_merge_over_parts(spark):
     path = data_dir("sf0.01")
     seeds = km.collect_centers(spark.read.parquet(f"{path}/seeds.parquet"))

@@ -4,10 +4,12 @@ import os
 from datetime import datetime, timedelta
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import canon, data_dir, duck
 from ledgerkit.operators import merge, quality, reports, versions
+from ledgerkit.plans import streams
 from ledgerkit.schemas import CUSTOMER_LOAD_ORDER, PURCHASES
 from ledgerkit.streaming import jobs
 from ledgerkit.streaming.sinks import file_stream
@@ -37,6 +39,17 @@ def test_totals_batches_apply_once(spark, scratch):
     assert merge.applied_batches(spark, root) == set(days)
 
 
+def test_a_batch_that_comes_with_other_rows_is_never_skipped(spark, scratch):
+    rows = [(k, k % 5, D(k), 1, "2026-01-0" + str(1 + k % 2)) for k in range(100)]
+    purchases = spark.createDataFrame(rows, "txn_id long, cust_id long, total decimal(18,2), num_items int, batch string")
+    root = os.path.join(scratch, "totals")
+    merge.add_purchase_batches(root, purchases.where("txn_id < 50"))
+    with pytest.raises(ValueError, match="2026-01-01"):
+        merge.add_purchase_batches(root, purchases)
+    final = merge.add_purchase_batches(root, purchases, replace=True)
+    assert canon(final.collect()) == canon(reports.customer_totals(purchases).collect())
+
+
 def stage_by_day(spark, purchases, folder):
     """Write purchases as one file per arrival day, in arrival order, like a landing stream."""
     (purchases.withColumn("day", F.date_format("ingested_at", "yyyy-MM-dd"))
@@ -116,3 +129,27 @@ def test_table_stored_as_a_folder_streams_its_files(spark, scratch):
     purchases.repartition(5).write.parquet(os.path.join(scratch, "purchases.parquet"))
     got = run_stream_customer_totals(spark, scratch)
     assert canon(got.collect()) == canon(reports.customer_totals(purchases).collect())
+
+
+def test_every_stream_continues_in_its_folder(spark, scratch):
+    """Run on a first part of each table, then on all of it, in the same folder: as if run once."""
+    source = os.path.join(scratch, "tables")
+    for name in ["customers", "purchases", "points", "seeds", "raw_lines"]:
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        if name == "seeds":
+            table.write.parquet(f"{source}/{name}.parquet")
+            continue
+        first = F.pmod(F.xxhash64(*table.columns), F.lit(2)) == 0
+        if name == "customers":  # the side that streams look up must not change between runs
+            first = F.lit(True)
+        table.where(first).coalesce(1).write.parquet(f"{source}/{name}.parquet")
+    runs = [streams.run_stream_transaction_ingest, streams.run_stream_customer_totals, streams.run_stream_country_summary,
+            streams.run_stream_orphan_purchases, streams.run_stream_kmeans_assign, streams.run_stream_customer_merge]
+    for run in runs:
+        run(spark, source, os.path.join(scratch, run.__name__)).count()
+    for name in ["purchases", "points", "raw_lines"]:
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        table.where(F.pmod(F.xxhash64(*table.columns), F.lit(2)) != 0).coalesce(1).write.mode("append").parquet(f"{source}/{name}.parquet")
+    for run in runs:
+        continued = run(spark, source, os.path.join(scratch, run.__name__))
+        assert canon(continued.collect()) == canon(run(spark, source).collect()), run.__name__

@@ -127,3 +127,15 @@ def test_hot_key_row_estimate_is_close(spark):
     actual = purchases.where(F.col("cust_id") == 7).count()
     assert set(hot) == {7}
     assert abs(hot[7] - actual) <= 0.1 * actual
+
+
+def test_rows_with_a_null_key_spread_over_partitions(spark):
+    facts = spark.range(4000).selectExpr("id", "if(id % 2 = 0, null, id % 50) as cust_id")
+    dim = spark.range(50).selectExpr("id as cust_id", "id * 2 as v")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = lookup.lookup(facts, dim, "cust_id", broadcast_bytes=0).withColumn("p", F.spark_partition_id())
+        assert joined.count() == 4000 and joined.where("v is null").count() == 2000
+        assert joined.where("cust_id is null").select("p").distinct().count() > 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -2,11 +2,14 @@
 
 import glob
 import os
+import random
 from decimal import Decimal as D
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from conftest import canon
 from ledgerkit.operators import kmeans as km
 from ledgerkit.plans import text_jobs
 from ledgerkit.schemas import RAW_LINES
@@ -120,6 +123,43 @@ def test_landing_load_is_idempotent(spark, scratch):
     assert spark.read.parquet(f"{target}/manifest").count() == 3
 
 
+def test_landing_loads_keep_the_rows_of_earlier_ones(spark, scratch):
+    target = os.path.join(scratch, "tables")
+    files = {f"/in/Customers/c{k}.csv": [f"{k}{n},A,3,4,5.00" for n in range(k)] for k in (1, 2, 2 + 2, 3)}
+    lines = None
+    for path, rows in files.items():  # files with odd and even numbers of lines, one after another
+        new = lines_df(spark, path, rows)
+        lines = new if lines is None else lines.unionByName(new)
+        report = text_jobs.load_landing(lines, target)
+        assert report.columns == ["path", "kind", "lines", "loaded", "rejected"]
+    again = text_jobs.load_landing(lines, target)
+    assert canon(again.collect()) == canon(report.collect())
+    assert spark.read.parquet(f"{target}/customer").count() == sum(map(len, files.values()))
+
+
+def test_a_load_that_stopped_before_its_record_adds_nothing_twice(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "tables")
+    first, second = lines_df(spark, CUST, ["1,A,3,4,5.00"]), lines_df(spark, "/in/Customers/later.csv", ["2,B,3,4,5.00"])
+    text_jobs.load_landing(first, target)
+    os.rename(f"{target}/manifest", f"{scratch}/lost")
+    text_jobs.load_landing(first.unionByName(second), target)
+    assert sorted(r.cust_id for r in spark.read.parquet(f"{target}/customer").collect()) == [1, 2]
+
+
+def test_finished_kmeans_job_returns_its_result_again(spark, scratch):
+    lines = lines_df(spark, PTS, ["1,2", "9,9", "8,9"]).unionByName(lines_df(spark, "/in/Seeds/seeds.txt", ["0, 0", "9, 9"]))
+    first = text_jobs.kmeans_job(lines, f"{scratch}/job")
+    assert canon(text_jobs.kmeans_job(lines, f"{scratch}/job").collect()) == canon(first.collect())
+
+
+def test_numbers_read_back_unchanged(spark):
+    rng = random.Random(6)
+    values = [rng.choice([-1, 1]) * rng.uniform(1, 10) * 10.0 ** rng.randrange(-13, 13) for _ in range(3000)]
+    values += [0.0, 1e-5, -2e10, 1e7, 1.5e7, 123456789.25, 1e-12, 1e300, 5e-324, 0.001, 9999999.0]
+    texts = spark.createDataFrame([(v,) for v in values], "x double").select("x", rt.shortest_double_text(F.col("x")).alias("t")).collect()
+    assert all(float(r.t) == r.x and "E" not in r.t and "." in r.t for r in texts)
+
+
 def test_text_file_readers(spark, scratch):
     root = os.path.join(scratch, "landing")
     for folder, name, body in [("Customers", "c.csv", "1,Ada,30,2,5.00\nbad\n2,Bo,31,6,6.00\n"),
