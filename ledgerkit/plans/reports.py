@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.text import utc_day
+from ledgerkit.operators import history
 from ledgerkit.operators import kmeans as km
 from ledgerkit.operators import quality, reports, versions
 from ledgerkit.sources.tables import read_customers, read_embeddings, read_points, read_purchases, read_seeds
@@ -292,3 +293,15 @@ def run_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_purchase_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.purchase_corrections(read_purchases(spark, data_dir))
+
+
+def run_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_versions(read_customers(spark, data_dir))
+
+
+def run_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_retention(read_purchases(spark, data_dir))
+
+
+def run_purchase_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.purchase_arrival_delay(*_cp(spark, data_dir))

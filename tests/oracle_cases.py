@@ -1,6 +1,6 @@
 """Queries that have a DuckDB statement of their result, with that statement."""
 
-from ledgerkit.operators import kmeans, quality, reports
+from ledgerkit.operators import history, kmeans, quality, reports
 from ledgerkit.plans import reports as jobs
 from ledgerkit.plans import streams, text_jobs
 from ledgerkit.sources import landing, report_text
@@ -52,6 +52,9 @@ CASES = {
     "country_summary_report": (text_jobs.run_country_summary_report, text_jobs.COUNTRY_SUMMARY_REPORT_SQL),
     "purchase_corrections": (jobs.run_purchase_corrections, quality.PURCHASE_CORRECTIONS_SQL),
     "country_monthly_totals": (jobs.run_country_monthly_totals, reports.COUNTRY_MONTHLY_TOTALS_SQL),
+    "customer_versions": (jobs.run_customer_versions, history.CUSTOMER_VERSIONS_SQL),
+    "customer_retention": (jobs.run_customer_retention, history.CUSTOMER_RETENTION_SQL),
+    "purchase_arrival_delay": (jobs.run_purchase_arrival_delay, history.PURCHASE_ARRIVAL_DELAY_SQL),
     "landing_load": (text_jobs.run_landing_load, text_jobs.LANDING_LOAD_SQL),
     "stream_transaction_ingest": (streams.run_stream_transaction_ingest, landing.SCAN_TRANSACTIONS_SQL),
     "stream_customer_totals": (streams.run_stream_customer_totals, reports.CUSTOMER_TOTALS_SQL),

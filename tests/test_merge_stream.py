@@ -153,3 +153,24 @@ def test_every_stream_continues_in_its_folder(spark, scratch):
     for run in runs:
         continued = run(spark, source, os.path.join(scratch, run.__name__))
         assert canon(continued.collect()) == canon(run(spark, source).collect()), run.__name__
+
+
+def test_a_final_day_is_emitted_once_and_never_changes(spark, scratch):
+    purchases = spark.read.parquet(f"{data_dir('sf0.001')}/purchases.parquet")
+    files = stage_by_day(spark, purchases, os.path.join(scratch, "a", "by_day"))
+    source, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    os.makedirs(source)
+    names, known = sorted(os.listdir(files)), {}
+    for part in (names[:60], names[60:61], names[61:]):  # the job stops and starts again twice
+        for name in part:
+            os.link(os.path.join(files, name), os.path.join(source, name))
+        _, result = jobs.daily_totals(file_stream(spark, source, PURCHASES, files_per_batch=25), out, f"{scratch}/checkpoint")
+        final = {r.day: r for r in jobs.final_days(spark, out).collect()}
+        assert len(final) == jobs.final_days(spark, out).count()
+        assert all(final[day] == r for day, r in known.items()) and len(final) > len(known) - 1
+        known = final
+    arrivals = {r[0] for r in purchases.select("ingested_at").distinct().collect()}
+    assert all(r.emitted_at > r.closes_at and r.emitted_at in arrivals for r in known.values())
+    con = duck(data_dir("sf0.001"))
+    assert canon(jobs.final_days(spark, out).drop("emitted_at").collect()) == canon(con.execute(jobs.FINAL_DAYS_SQL).fetchall())
+    assert canon(result(spark).collect()) == canon(con.execute(jobs.DAILY_TOTALS_SQL).fetchall())
