@@ -137,7 +137,7 @@ def test_landing_loads_keep_the_rows_of_earlier_ones(spark, scratch):
     assert spark.read.parquet(f"{target}/customer").count() == sum(map(len, files.values()))
 
 
-def test_a_load_that_stopped_before_its_record_adds_nothing_twice(spark, scratch, monkeypatch):
+def test_a_load_that_stopped_before_its_record_adds_nothing_twice(spark, scratch):
     target = os.path.join(scratch, "tables")
     first, second = lines_df(spark, CUST, ["1,A,3,4,5.00"]), lines_df(spark, "/in/Customers/later.csv", ["2,B,3,4,5.00"])
     text_jobs.load_landing(first, target)
