@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.ragged import _PLACE, mix, row_slices, text_bytes, word_spans
+from ledgerkit.llm.ragged import PLACES, mix, row_slices, text_bytes, word_spans
 from ledgerkit.llm.tables import arrow_map, keep_ids
 
 #: Words in a seed, and so in the shortest tile.
@@ -32,7 +32,7 @@ def seeds(words: np.ndarray) -> np.ndarray:
     count = max(len(words) - SEED + 1, 0)
     rolled = np.zeros(count, np.uint64)
     for k in range(SEED):
-        rolled += words[k : k + count] * _PLACE[k]
+        rolled += words[k : k + count] * PLACES[k]
     return mix(rolled)
 
 

@@ -21,7 +21,7 @@ _random = np.random.default_rng(20240607)
 _BYTE = _random.integers(0, 1 << 64, 256, dtype=np.uint64)[LOWER]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_PLACE = _random.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+PLACES = _random.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -103,14 +103,14 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
         count = max(len(words) - width + 1, 0)
         joined = np.zeros(count, np.uint64)
         for k in range(width):
-            joined += words[k : k + count] * _PLACE[k]
+            joined += words[k : k + count] * PLACES[k]
         joined = mix(joined)
         for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
             if b - a >= width:
                 found = np.sort(joined[a : b - width + 1])
                 yield found[np.append(True, found[1:] != found[:-1])]
             elif b > a:
-                yield mix((words[a:b] * _PLACE[: b - a]).sum(keepdims=True) + np.uint64(b - a))
+                yield mix((words[a:b] * PLACES[: b - a]).sum(keepdims=True) + np.uint64(b - a))
             else:
                 yield np.zeros(0, np.uint64)
 
