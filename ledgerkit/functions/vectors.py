@@ -55,37 +55,19 @@ def squared_distance(coords: Sequence[Column], center: Sequence[float], folded:
     return total
 
 
-# Two ways to compute the distances.  Written out, code generation compiles them
-# into straight-line arithmetic: about 9x faster per row than higher-order
-# functions (10 centers of 64 coordinates), but each pass's new centers are new
-# literals, so every pass compiles again (about 15 s for 10 x 64).  The array
-# form keeps one compiled plan.  Written out pays off past about UNROLL_WORK
-# center-coordinate evaluations per pass (rows x k x d), and always for small
-# k x d; past UNROLL_LIMIT center coordinates the generated code grows too large.
-UNROLL_SMALL = 64
-UNROLL_WORK = 5e7
+# Distances are written out as arithmetic, which code generation compiles.  Past this many center
+# coordinates the generated code grows too large, and higher-order functions over arrays take over.
 UNROLL_LIMIT = 4096
 
 
-def prefer_unrolled(rows: int | None, k: int, dim: int) -> bool:
-    if k * dim <= UNROLL_SMALL:
-        return True
-    if k * dim > UNROLL_LIMIT:
-        return False
-    return rows is None or rows * k * dim > UNROLL_WORK
-
-
-def nearest_center(coords: Sequence[Column], centers: Sequence[tuple[int, Sequence[float]]], folded: bool = False,
-                   unrolled: bool | None = None) -> Column:
+def nearest_center(coords: Sequence[Column], centers: Sequence[tuple[int, Sequence[float]]], folded: bool = False) -> Column:
     """Struct (d, c): the smallest squared distance and its cluster id, ties to the lowest id."""
     centers = sorted(centers, key=lambda t: t[0])
-    if unrolled is None:
-        unrolled = prefer_unrolled(None, len(centers), len(coords))
-    if not unrolled:
+    if len(centers) * len(coords) > UNROLL_LIMIT:
         return _nearest_center_array(coords, centers, folded)
     candidates = [
         F.struct(squared_distance(coords, center, folded).alias("d"), F.lit(int(cid)).alias("c"))
-        for cid, center in sorted(centers, key=lambda t: t[0])
+        for cid, center in centers
     ]
     if len(candidates) == 1:
         return candidates[0]

@@ -5,9 +5,10 @@
   so later passes read them back instead of recomputing the deduplication.
 * Assignment (nearest center, ties to the lowest id) is one projection with the
   centers inlined as literals: no join and no shuffle of points.
-* A pass is one aggregation per cluster (count, coordinate sums, cost).  Spark
-  sums partially in each task, so even a cluster holding a third of the points
-  ships one row per task.  Only those k rows reach the driver.
+* A pass of a fit adds up every task's points per cluster (count, coordinate sums,
+  cost) in Arrow batches, so even a cluster holding a third of the points ships one
+  row per task.  Only the k totals reach the driver.  The plan has no centers in it,
+  so Spark compiles it once for all passes.
 * Empty clusters vanish; the other ids stay.  Each pass's centers can be saved to
   a folder, and a run pointed at the same folder resumes after the last pass.
 """
@@ -15,16 +16,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerkit.functions.vectors import (
     FOLDED_DISTANCE_CAP,
-    prefer_unrolled,
     coord_names,
     finite_vector,
     invalid_reason,
@@ -139,7 +141,6 @@ def assign(
     centers: Centers,
     folded: bool = False,
     distance_cap: float | None = None,
-    unrolled: bool | None = None,
 ) -> DataFrame:
     """Add ``cluster_id`` (nearest center, ties to the lowest id) and ``dist2``.
 
@@ -149,7 +150,7 @@ def assign(
     """
     dim = dimension(centers)
     xs = [F.col(x) for x in coord_names(dim)]
-    best = nearest_center(xs, centers, folded=folded, unrolled=unrolled)
+    best = nearest_center(xs, centers, folded=folded)
     out = coords.withColumn("_best", best)
     cluster, dist2 = F.col("_best.c"), F.col("_best.d")
     if distance_cap is not None:
@@ -213,6 +214,71 @@ def kmeans_cost(coords: DataFrame, centers: Centers) -> DataFrame:
 # ---------------------------------------------------------------- fitting
 
 
+def distances(centers: Centers, folded: bool = False) -> Callable[[list[np.ndarray]], np.ndarray]:
+    """A function from coordinate columns to squared distances, one row per center.
+
+    It refers to nothing else in this package, so Python workers can run it without having the package.
+    """
+    by_coordinate = np.array([c for _, c in centers], float).T
+
+    def measure(columns: list[np.ndarray]) -> np.ndarray:
+        total = np.zeros((by_coordinate.shape[1], len(columns[0])))
+        for x, c in zip(columns, by_coordinate, strict=True):
+            total += (np.abs(c[:, None]) - np.abs(x) if folded else x - c[:, None]) ** 2
+        return total
+
+    return measure
+
+
+def pass_sums(coords: DataFrame, models: dict[int, Centers], folded: bool = False,
+              distance_cap: float | None = None) -> DataFrame:
+    """Per model and cluster with points: n, coordinate sums and summed squared distance, in one scan.
+
+    ``models`` maps a number to centers.  Points go to them as in :func:`assign`.
+    """
+    models = {m: sorted(centers, key=lambda c: c[0]) for m, centers in models.items()}
+    names = coord_names(dimension(next(iter(models.values()))))
+    ids = {m: np.array([cid for cid, _ in centers], np.int32) for m, centers in models.items()}
+    measures = {m: distances(centers, folded) for m, centers in models.items()}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {m: np.zeros((len(names) + 2, len(i))) for m, i in ids.items()}
+        for batch in batches:
+            columns = [batch[x].to_numpy() for x in names]
+            for m, measure in measures.items():
+                all_ = measure(columns)
+                label = all_.argmin(axis=0)
+                dist2 = all_[label, np.arange(len(label))]
+                if distance_cap is not None:
+                    far = np.flatnonzero(dist2 >= distance_cap)
+                    label[far] = np.argmax(ids[m] == 1)  # the first center if none has id 1
+                    dist2[far] = all_[label[far], far]
+                for row, weights in zip(totals[m], [None, *columns, dist2], strict=True):
+                    row += np.bincount(label, weights, len(row))
+        for m, total in totals.items():
+            n, *sums, cost = total[:, total[0] > 0]
+            yield pa.RecordBatch.from_pydict(
+                {"model": np.full(len(n), m, np.int32), "cluster_id": ids[m][total[0] > 0], "n": n.astype(np.int64)}
+                | {f"s_{x}": s for x, s in zip(names, sums, strict=True)} | {"cost": cost})
+
+    added = ["n", *[f"s_{x}" for x in names], "cost"]
+    schema = "model int, cluster_id int, n long, " + ", ".join(f"{c} double" for c in added[1:])
+    return (coords.select(*names).mapInArrow(add_up, schema).groupBy("model", "cluster_id")
+            .agg(*[F.sum(c).alias(c) for c in added]))
+
+
+def means(sums: list, dim: int) -> tuple[Centers, dict]:
+    """New centers, sorted by id, and their counts, from the collected sums of one model."""
+    rows = sorted(sums, key=lambda r: r["cluster_id"])
+    return ([(r["cluster_id"], [r[f"s_{x}"] / r["n"] for x in coord_names(dim)]) for r in rows],
+            {r["cluster_id"]: r["n"] for r in rows})
+
+
+def settled(old: Centers, new: Centers, tol: float | None = TOLERANCE) -> bool:
+    """Whether a pass kept every cluster and moved no coordinate by more than ``tol * max(1, |old|)``."""
+    return tol is not None and len(new) == len(old) and _moved_within(old, new, tol)
+
+
 @dataclass
 class FitResult:
     centers: Centers
@@ -270,8 +336,6 @@ def fit(
     """
     spark = coords.sparkSession
     dim = dimension(seeds)
-    small = prefer_unrolled(0, len(seeds), dim)
-    unrolled = True if small else prefer_unrolled(coords.count(), len(seeds), dim)
     centers, counts, done, converged, history = seeds, {}, 0, False, []
     last_pass_centers = None
     if state_dir is not None:
@@ -287,18 +351,12 @@ def fit(
             counts = {r["cluster_id"]: r["n"] for r in rows}
             done, converged = last, bool(rows[0]["converged"])
     while done < max_iter and not converged:
-        assigned = assign(coords, centers, folded=folded, distance_cap=distance_cap, unrolled=unrolled)
-        stats = cluster_sums(assigned, dim).collect()
+        stats = pass_sums(coords, {0: centers}, folded, distance_cap).collect()
         cost_before = sum(r["cost"] for r in stats)
-        new = sorted(
-            ((int(r["cluster_id"]), [r[f"s_{x}"] / r["n"] for x in coord_names(dim)]) for r in stats),
-            key=lambda t: t[0],
-        )
-        new_counts = {int(r["cluster_id"]): int(r["n"]) for r in stats}
-        vanished = len(new) < len(centers)
+        new, new_counts = means(stats, dim)
         done += 1
         history.append((done, len(centers), cost_before))
-        converged = tol is not None and not vanished and _moved_within(centers, new, tol)
+        converged = settled(centers, new, tol)
         last_pass_centers = centers
         if state_dir is not None:
             _save_state(spark, state_dir, done, new, new_counts, converged, len(centers), cost_before)
@@ -400,7 +458,7 @@ def fit_minibatch(coords: DataFrame, seeds: Centers, batches: int = 10, max_iter
     history, converged, done = [], False, 0
     while done < max_iter and not converged:
         sample = coords.where(F.col(batch_col) == F.lit(done % batches))
-        stats = cluster_sums(assign(sample, centers), dim).collect()
+        stats = pass_sums(sample, {0: centers}).collect()
         done += 1
         history.append((done, len(centers), float(sum(r["cost"] for r in stats))))
         by_id = {int(r["cluster_id"]): r for r in stats}
