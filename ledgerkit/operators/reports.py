@@ -120,6 +120,15 @@ def _with_country(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     return _known_purchases(purchases).join(countries, "cust_id", "inner")
 
 
+def by_country(per_customer: DataFrame) -> DataFrame:
+    """Customers and extreme totals per country, from one row per customer."""
+    return per_customer.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("num_customers"),
+        F.min("min_total").cast(MONEY).alias("min_total"),
+        F.max("max_total").cast(MONEY).alias("max_total"),
+    )
+
+
 def country_summary(customers: DataFrame, purchases: DataFrame, bounds: tuple[int, int] | None = None,
                     on_orphan: str = "drop") -> DataFrame:
     """Per country: distinct buying customers, smallest and largest purchase total.
@@ -130,11 +139,7 @@ def country_summary(customers: DataFrame, purchases: DataFrame, bounds: tuple[in
     ``on_orphan="error"`` fail the job.
     """
     purchases = _orphans(purchases, customers, on_orphan)
-    grouped = _with_country(customers, purchases).groupBy("country_code").agg(
-        F.count(F.lit(1)).alias("num_customers"),
-        F.min("min_total").alias("min_total"),
-        F.max("max_total").alias("max_total"),
-    )
+    grouped = by_country(_with_country(customers, purchases))
     lo_total, hi_total = F.col("min_total"), F.col("max_total")
     if bounds is not None:
         low, high = (F.lit(b).cast(MONEY) for b in bounds)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.text import utc_day
 from ledgerkit.operators import history
 from ledgerkit.operators import kmeans as km
-from ledgerkit.operators import quality, reports, versions
+from ledgerkit.operators import model_choice, quality, reports, versions
+from ledgerkit.sources.report_text import write_center_file
 from ledgerkit.sources.tables import read_customers, read_embeddings, read_points, read_purchases, read_seeds
 from ledgerkit.session import work_dir
 
@@ -305,3 +306,18 @@ def run_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_purchase_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.purchase_arrival_delay(*_cp(spark, data_dir))
+
+
+def run_country_summary_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One country summary per month of arrivals; reports and state go below ``folder``, where a later run continues."""
+    root = folder or work_dir(spark, "country_summaries")
+    return history.country_summary_history(*_cp(spark, data_dir), f"{root}/reports", f"{root}/state")
+
+
+def run_kmeans_choose_k(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Score k-means for every number of clusters; the best fit's centers are written as a center file."""
+    seeds, coords = _seeded_points(spark, data_dir, keep=True)
+    scores, centers = model_choice.choose_k(coords, seeds)
+    if centers is not None:
+        write_center_file(km.centers_frame(spark, centers), folder or work_dir(spark, "best_centers"))
+    return scores

@@ -55,6 +55,7 @@ CASES = {
     "customer_versions": (jobs.run_customer_versions, history.CUSTOMER_VERSIONS_SQL),
     "customer_retention": (jobs.run_customer_retention, history.CUSTOMER_RETENTION_SQL),
     "purchase_arrival_delay": (jobs.run_purchase_arrival_delay, history.PURCHASE_ARRIVAL_DELAY_SQL),
+    "country_summary_history": (jobs.run_country_summary_history, history.COUNTRY_SUMMARY_HISTORY_SQL),
     "landing_load": (text_jobs.run_landing_load, text_jobs.LANDING_LOAD_SQL),
     "stream_transaction_ingest": (streams.run_stream_transaction_ingest, landing.SCAN_TRANSACTIONS_SQL),
     "stream_customer_totals": (streams.run_stream_customer_totals, reports.CUSTOMER_TOTALS_SQL),
