@@ -37,8 +37,12 @@ def _purchases_by_country(customers: DataFrame, purchases: DataFrame, broadcast_
 
 def approx_country_customers(customers: DataFrame, purchases: DataFrame, lg_k: int = HLL_LG_K,
                              broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Per country, an HLL estimate of the distinct customers with a purchase."""
-    rows = _purchases_by_country(customers, purchases, broadcast_bytes)
+    """Per country, an HLL estimate of the distinct customers with a purchase.
+
+    Purchases are reduced to one row per customer before they meet the customers' countries.
+    """
+    buyers = purchases.groupBy("cust_id").agg(F.max("total").alias("total"))
+    rows = _purchases_by_country(customers, buyers, broadcast_bytes)
     return rows.groupBy("country_code").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("cust_id", lg_k)).alias("est_customers")
     )

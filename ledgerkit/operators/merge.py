@@ -1,14 +1,10 @@
-"""Upserts into keyed Parquet tables kept as committed snapshot versions.
-
-A table is a folder with one sub-folder per version (``v=<n>``) and a commit log
-(``_log``).  A merge reads the current version, combines it with the changes,
-writes the next version and then appends a log row; readers only see versions
-that are in the log, so a merge that stops half way leaves the table as it was.
-Rerunning it writes the same next version again.
+"""Upserts into keyed Parquet tables, and stored running totals.
 
 Keyed merges keep, per key, the row that is greatest in an order (newest file
-line, latest arrival), so applying the same changes twice, or in any split into
-batches, gives the same table.
+line, latest arrival).  A merge only appends its changes, reduced to one row per
+key, so it costs as much as the changes; readers pick the greatest row of each key.
+Applying the same changes twice, or in any split into batches, gives the same table.
+:func:`compact` rewrites the table now and then, so that reading stays cheap.
 
 Running totals are kept as one partition of per-customer totals for each batch.
 A batch that comes again unchanged is skipped, so a merge costs as much as the
@@ -28,49 +24,43 @@ from ledgerkit.operators.versions import latest_by
 from ledgerkit.schemas import MONEY_SUM
 from ledgerkit.sources.tables import read_if_written
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("batch", T.StringType()),
-])
-
-
-def _log(spark: SparkSession, root: str) -> list:
-    log = read_if_written(spark, f"{root}/_log", LOG_SCHEMA)
-    return [] if log is None else log.collect()
-
 
-def current_version(spark: SparkSession, root: str) -> int:
-    rows = _log(spark, root)
-    return max((r["version"] for r in rows), default=0)
+_REWRITES = "number int, folder string"
 
 
-def read_version(spark: SparkSession, root: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-    """The table at ``version`` (default: the latest committed), empty before the first commit."""
-    version = current_version(spark, root) if version is None else version
-    if version == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/v={version}")
+def _current(spark: SparkSession, root: str) -> tuple[int, str]:
+    """Number and folder of the last complete rewrite, which merges go to; before the first one, ``rows``."""
+    complete = read_if_written(spark, f"{root}/rewrites", _REWRITES)
+    last = None if complete is None else complete.orderBy(F.desc("number")).first()
+    return (last["number"], f"{root}/{last['folder']}") if last else (0, f"{root}/rows")
 
 
-def commit(spark: SparkSession, root: str, table: DataFrame, batches: Sequence[str] = ()) -> int:
-    """Write ``table`` as the next version and record it (with the batches it applied)."""
-    version = current_version(spark, root) + 1
-    table.write.mode("overwrite").parquet(f"{root}/v={version}")
-    rows = [(version, b) for b in batches] or [(version, None)]
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_log")
-    return version
+def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The table at ``root``, one row per key; empty before the first merge."""
+    rows = read_if_written(spark, _current(spark, root)[1], schema)
+    return spark.createDataFrame([], schema) if rows is None else latest_by(rows, keys, order)
 
 
 def merge_latest(root: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Upsert ``changes`` into the table at ``root``: per key the row greatest in ``order`` wins.
 
-    Nulls in the winning row are kept.  Returns the new committed version.
+    Nulls in the winning row are kept.  Returns the table after the merge.
     """
     spark = changes.sparkSession
-    current = read_version(spark, root, changes.schema)
-    merged = latest_by(current.unionByName(changes), keys, order)
-    version = commit(spark, root, merged)
-    return read_version(spark, root, changes.schema, version)
+    latest_by(changes, keys, order).write.mode("append").parquet(_current(spark, root)[1])
+    return read_latest(spark, root, changes.schema, keys, order)
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rewrite the table with one stored row per key; no merge may run meanwhile.
+
+    Later merges and reads use the new folder.  Older ones are left for the table's owner to remove when
+    no reader needs them.  A rewrite that stops half way is not listed, so it is not used.
+    """
+    number, folder = _current(spark, root)[0] + 1, f"rows-{uuid.uuid4().hex[:12]}"
+    read_latest(spark, root, schema, keys, order).write.parquet(f"{root}/{folder}")
+    spark.createDataFrame([(number, folder)], _REWRITES).coalesce(1).write.mode("append").parquet(f"{root}/rewrites")
+    return read_latest(spark, root, schema, keys, order)
 
 
 TOTALS_SCHEMA = T.StructType([

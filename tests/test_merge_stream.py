@@ -27,6 +27,21 @@ def test_customer_merge_any_split_and_rerun(spark, scratch):
     assert canon(again.collect()) == expected
 
 
+def test_compacted_table_goes_on_with_one_row_per_key(spark, scratch):
+    customers = spark.read.parquet(f"{data_dir('odd')}/customers.parquet")
+    rule = ["cust_id"], CUSTOMER_LOAD_ORDER
+    late = customers.where(F.col("src_file") >= "cust_2026")
+    merge.merge_latest(scratch, customers.where(F.col("src_file") < "cust_2026"), *rule)
+    merge.merge_latest(scratch, late.limit(20), *rule)
+    # A rewrite that stopped before it was listed does not count.
+    late.write.parquet(f"{scratch}/rows-stopped")
+    before = canon(merge.read_latest(spark, scratch, customers.schema, *rule).collect())
+    assert canon(merge.compact(spark, scratch, customers.schema, *rule).collect()) == before
+    folder = spark.read.parquet(f"{scratch}/rewrites").first()["folder"]
+    assert spark.read.parquet(f"{scratch}/{folder}").count() == len(before)
+    assert canon(merge.merge_latest(scratch, late, *rule).collect()) == canon(versions.customer_latest(customers).collect())
+
+
 def test_totals_batches_apply_once(spark, scratch):
     purchases = spark.read.parquet(f"{data_dir('sf0.001')}/purchases.parquet").withColumn(
         "batch", F.date_format("ingested_at", "yyyy-MM-dd"))
@@ -116,7 +131,7 @@ def test_late_rows_are_counted_apart(spark, scratch):
             (3, 1, D("7.00"), 1, day, day + timedelta(hours=14 + 49)),
             (4, 1, D("7.00"), 1, None, day)]
     src = os.path.join(scratch, "src")
-    spark.createDataFrame(rows, PURCHASES).write.parquet(src)
+    spark.createDataFrame(rows, PURCHASES).coalesce(1).write.parquet(src)  # one file: rows stay in order of arrival
     _, result = jobs.daily_totals(file_stream(spark, src, PURCHASES), os.path.join(scratch, "o"), os.path.join(scratch, "c"))
     got = [tuple(r) for r in result(spark).collect()]
     assert got == [(day.date(), 2, D("15.00"), 1)]
