@@ -22,8 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that earlier ones hold; copies of whole documents are left to the next stage."""
-    cleaned = line_dedup.drop_repeated_lines(docs, most=0.75)
+    """Documents without lines that earlier ones hold; a document with nothing of its own left goes."""
+    cleaned = line_dedup.drop_repeated_lines(docs, drop_copies=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -18,6 +18,8 @@ def test_stages_take_effect(spark, tmp_path):
     texts[201] = texts[111] + " changed"
     texts[113] += " " + item
     texts[202], texts[203] = None, ""
+    texts[115] += "\n" + passage
+    texts[204] = texts[115]
     folder = str(tmp_path)
     rows = [(k, t, "aa", "made up", len(t or "")) for k, t in texts.items()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
@@ -35,7 +37,7 @@ def test_stages_take_effect(spark, tmp_path):
         kept[name] = {r.doc_id: r for r in docs.collect()}
     toxic, lines, near, leaks, tokens = kept.values()
     assert set(toxic) == set(texts) - rude
-    assert set(lines) == set(toxic) and [k for k in (101, 103, 105) if passage in lines[k].text] == [101]
+    assert set(lines) == set(toxic) - {204} and [k for k in (101, 103, 105, 115) if passage in lines[k].text] == [101]
     assert set(near) == set(lines) - {201}
     assert set(leaks) == set(tokens) == set(near) - {113}
     assert tokens[203].n_tokens == 0 and tokens[101].n_tokens > 80
