@@ -1,8 +1,8 @@
 """Exact duplicates of incoming documents, against a snapshot of what is already stored.
 
 The digests of a snapshot never change, so each hash bucket of them gets a static binary fuse filter.
-Incoming digests are screened by the filter of their bucket.  Only those that pass are joined with the
-stored documents and compared byte for byte; duplicates among the incoming ones are grouped by digest.
+Incoming documents are grouped by digest, and each group is screened by the filter of its bucket.  Only
+groups that pass are joined with the stored documents and compared byte for byte; all others are new.
 """
 
 from __future__ import annotations
@@ -101,22 +101,25 @@ def build_filters(snapshot: DataFrame, buckets: int) -> DataFrame:
 
 
 def screen(incoming: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
-    """The distinct incoming digests that the filter of their bucket may hold."""
+    """Groups (digest, least, rows) with ``passed``: whether the filter of their bucket may hold the digest."""
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for group in sorted_groups(batches, "bucket"):
             rows = group.combine_chunks()
             loaded = rows.filter(rows["prints"].is_valid())
             asked = rows.filter(rows["digest"].is_valid())
+            held = np.zeros(len(asked), bool)
             if len(loaded) and len(asked):
                 one = loaded.slice(0, 1).to_pylist()[0]
                 known = FuseFilter(one["seed"], one["span"], one["segments"], np.frombuffer(one["prints"], np.uint8))
                 held = known.may_hold(asked["key"].to_numpy().view(np.uint64))
-                yield {"digest": asked["digest"].combine_chunks().filter(pa.array(held))}
+            if len(asked):
+                yield {name: asked[name].combine_chunks() for name in ("digest", "least", "rows")} | {"passed": held}
 
-    asked = incoming.select("digest").distinct().withColumn("key", _key("digest"))
+    asked = incoming.select("digest", "least", "rows").withColumn("key", _key("digest"))
     asked = asked.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int"))
     both = asked.unionByName(filters, allowMissingColumns=True)
-    return arrow_map(both.repartition("bucket").sortWithinPartitions("bucket"), probe, "digest string")
+    return arrow_map(both.repartition("bucket").sortWithinPartitions("bucket"), probe,
+                     "digest string, least long, rows long, passed boolean")
 
 
 def deduplicate(snapshot: DataFrame, incoming: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -131,7 +134,12 @@ def deduplicate(snapshot: DataFrame, incoming: DataFrame, id_col: str = "doc_id"
     fresh = written(digests(incoming, id_col, text_col), "incoming-digests")
     buckets = stored.count() // BUCKET_KEYS + 1
     filters = written(build_filters(stored, buckets), "digest-filters")
-    passed = written(screen(fresh, filters, buckets), "screened")
+
+    def groups(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("digest").agg(F.min("doc").alias("least"), F.count("*").alias("rows"))
+
+    screened = written(screen(groups(fresh), filters, buckets), "screened")
+    passed = screened.filter("passed")
 
     # One stored and one incoming text for each digest that passed, compared byte for byte.
     def one_each(rows: DataFrame, source: DataFrame, name: str) -> DataFrame:
@@ -146,14 +154,10 @@ def deduplicate(snapshot: DataFrame, incoming: DataFrame, id_col: str = "doc_id"
     if differing := pairs.filter("old <> new").select("digest").head(1):
         raise ValueError(f"different texts share the SHA-256 digest {differing[0][0]}")
 
-    def groups(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("digest").agg(F.min("doc").alias("least"), F.count("*").alias("rows"))
-
-    known = groups(stored.join(passed, "digest", "left_semi"))
-    new, old = groups(fresh), groups(stored)
-    merged = (old.unionByName(new.join(known.select("digest"), "digest", "left_semi"))
-              .unionByName(new.join(known.select("digest"), "digest", "left_anti"))
-              .groupBy("digest").agg(F.min("least").alias("keep_id"), F.sum("rows").alias("group_size")))
+    met = groups(stored).join(passed.select("digest", F.col("least").alias("new_least"), F.col("rows").alias("new_rows")), "digest", "full")
+    merged = (met.select("digest", F.least("least", "new_least").alias("keep_id"),
+                         (F.coalesce("rows", F.lit(0)) + F.coalesce("new_rows", F.lit(0))).alias("group_size"))
+              .unionByName(screened.filter("not passed").select("digest", F.col("least").alias("keep_id"), F.col("rows").alias("group_size"))))
     return (stored.unionByName(fresh).join(merged, "digest")
             .select(F.col("doc").alias(id_col), "keep_id", "group_size",
                     F.col("doc").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")))
