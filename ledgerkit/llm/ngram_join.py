@@ -3,8 +3,9 @@
 The document by n-gram incidence matrix is multiplied with its transpose block by block.  Only the
 rarest n-grams of each document take part in the first product: two sets as similar as asked for
 must share one of them, and must share more of them the larger the sets are.  Pairs whose overlap
-count stays below that bound are discarded.  What is left is multiplied over whole sets, so every
-reported link is exact.
+count stays below that bound are discarded.  What is left is multiplied over whole sets, so documents
+share a group exactly when a chain of similar pairs joins them.  Only the groups are computed, not the
+list of similar pairs: two documents of a group can be less similar than asked for.
 """
 
 from __future__ import annotations
