@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import canon, data_dir, duck
+from comparing import canon, data_dir, duck
 from ledgerkit.operators import history
 from ledgerkit.operators import kmeans as km
 from ledgerkit.operators import model_choice

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from conftest import data_dir, duck
+from comparing import data_dir, duck
 from ledgerkit.operators import kmeans as km
 from ledgerkit.plans import reports as jobs
 from ledgerkit.schemas import POINTS

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import canon, data_dir, duck
+from comparing import canon, data_dir, duck
 from ledgerkit.operators import merge, quality, reports, versions
 from ledgerkit.plans import streams
 from ledgerkit.schemas import CUSTOMER_LOAD_ORDER, PURCHASES

@@ -5,7 +5,7 @@
 
 import pytest
 
-from conftest import canon, data_dir, duck
+from comparing import canon, data_dir, duck
 from oracle_cases import CASES
 
 

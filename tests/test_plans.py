@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import canon, data_dir
+from comparing import canon, data_dir
 from ledgerkit.operators import kmeans as km
 from ledgerkit.operators import lookup, quality, reports
 from ledgerkit.plans import reports as jobs

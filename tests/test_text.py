@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from conftest import canon
+from comparing import canon
 from ledgerkit.operators import kmeans as km
 from ledgerkit.plans import text_jobs
 from ledgerkit.schemas import RAW_LINES
