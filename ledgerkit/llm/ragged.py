@@ -70,12 +70,15 @@ def row_slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[
         start = stop
 
 
-def word_spans(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For every word a 64-bit hash, A-Z lower-cased, its first and end byte; and the n + 1 offsets of each row's words."""
+def word_spans(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE) -> tuple[np.ndarray, ...]:
+    """For every word a 64-bit hash, A-Z lower-cased, its first and end byte; and the n + 1 offsets of each row's words.
+
+    ``between`` marks the bytes that separate words.
+    """
     size = len(raw)
     if not size:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~WHITE[raw]
+    inside = ~between[raw]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
