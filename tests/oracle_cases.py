@@ -1,12 +1,13 @@
 """Queries that have a DuckDB statement of their result, with that statement."""
 
-from ledgerkit.operators import history, kmeans, quality, reports
+from ledgerkit.operators import facts, history, kmeans, quality, reports
 from ledgerkit.plans import reports as jobs
 from ledgerkit.plans import streams, text_jobs
 from ledgerkit.sources import landing, report_text
 from ledgerkit.streaming import jobs as stream_jobs
 
 CASES = {
+    "purchase_facts": (jobs.run_purchase_facts, facts.PURCHASE_FACTS_SQL),
     "customers_in_country_range": (jobs.run_customers_in_country_range, reports.CUSTOMERS_IN_COUNTRY_RANGE_SQL),
     "customer_totals": (jobs.run_customer_totals, reports.CUSTOMER_TOTALS_SQL),
     "customer_summary": (jobs.run_customer_summary, reports.CUSTOMER_SUMMARY_SQL),
