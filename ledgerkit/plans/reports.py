@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.text import utc_day
-from ledgerkit.operators import facts, history
+from ledgerkit.operators import density, facts, history
 from ledgerkit.operators import kmeans as km
 from ledgerkit.operators import model_choice, quality, reports, versions
 from ledgerkit.sources.report_text import write_center_file
@@ -326,3 +326,8 @@ def run_kmeans_choose_k(spark: SparkSession, data_dir: str, folder: str | None =
 def run_purchase_facts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Bring the purchase fact table and its customer versions below ``folder`` up to date."""
     return facts.update_purchase_facts(*_cp(spark, data_dir), folder or work_dir(spark, "purchase_facts"))
+
+
+def run_point_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density clusters of the two-dimensional points."""
+    return density.density_clusters(km.materialize(km.point_coords(read_points(spark, data_dir), 2)))
