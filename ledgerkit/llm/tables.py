@@ -80,32 +80,3 @@ def arrow_map(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator
 
     ready_workers(df.sparkSession)
     return df.mapInArrow(run, schema)
-
-
-def components(links: DataFrame) -> DataFrame:
-    """The smallest id that each linked id can reach, from links (a, b); returns (id, component).
-
-    Alternates two steps until nothing changes: every node hands its larger neighbours, then its
-    smaller ones, to the smallest node it knows.  Each step is a partial minimum and a join, so a
-    node with very many links is never gathered, and each result is written to shared storage.
-    """
-    def star(edges: DataFrame, larger: bool) -> DataFrame:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        moved = both.join(least, "a")
-        if larger:
-            moved = moved.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        else:
-            moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-                least.select("a", F.col("least").alias("b")))
-        return moved.filter("a > b").distinct()
-
-    edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                    .filter("a > b").distinct(), "links")
-    state = None
-    while True:
-        edges = written(star(star(edges, True), False), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        state = now
