@@ -172,8 +172,9 @@ def block_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[
 def _links(docs: DataFrame, cells: DataFrame, width: int, percent: int) -> DataFrame:
     """Multiply each cell over whole sets; returns links (a, b)."""
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            yield {"doc": batch["doc"], "grams": pa.array([s.tobytes() for s in shingle_sets(batch["text"], width)], pa.binary())}
+        for batch in batches:  # an id can also stand on a row without words, which links with nothing
+            held = [s.tobytes() or None for s in shingle_sets(batch["text"], width)]
+            yield {"doc": batch["doc"], "grams": pa.array(held, pa.binary())}
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for cell in sorted_groups(batches, "cell"):
@@ -184,7 +185,7 @@ def _links(docs: DataFrame, cells: DataFrame, width: int, percent: int) -> DataF
                     yield {"a": a, "b": b}
 
     wanted = written(cells.select("doc").distinct(), "candidates")
-    sets = arrow_map(by_ids(docs, wanted, ["doc"], "left_semi").select("doc", "text"), whole, "doc long, grams binary")
+    sets = arrow_map(by_ids(docs, wanted, ["doc"], "left_semi").select("doc", "text"), whole, "doc long, grams binary").filter("grams is not null")
     met = by_ids(sets, cells, ["doc"], "inner").select("cell", "doc", "grams")
     return arrow_map(met.repartition("cell").sortWithinPartitions("cell"), multiply, "a long, b long")
 
