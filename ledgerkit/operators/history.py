@@ -106,9 +106,10 @@ def country_summary_history(customers: DataFrame, purchases: DataFrame, reports:
 
     A run covers one UTC month in which purchases arrived, and sees the customer files loaded before the
     next month.  It adds the month's purchases to the extremes per customer that the run before left
-    below ``state``, and writes its report below ``reports``.  A later call with more purchases runs the
-    last reported month again, which may have been incomplete, and then the new ones.  Reports of
-    earlier months stay as they are.  Nothing is overwritten: the last run of a month counts.
+    below ``state``, and writes its report below ``reports``.  A later call takes all purchases or only new
+    ones.  It adds them to the state of the last reported month, which may have been incomplete and is
+    reported again if it has new purchases, and then runs the new months.  Reports of earlier months stay
+    as they are.  Nothing is overwritten: the last run of a month counts.
     """
     spark = purchases.sparkSession
     (_, reported), (known, kept) = _last_runs(spark, reports, _SUMMARY), _last_runs(spark, state, _EXTREMES)
@@ -117,7 +118,7 @@ def country_summary_history(customers: DataFrame, purchases: DataFrame, reports:
     if reported:
         open_month = max(reported)
         purchases = purchases.where(F.col("ingested_at") >= F.lit(datetime(open_month.year, open_month.month, 1, tzinfo=UTC)))
-        if earlier := [m for m in kept if m < open_month]:
+        if earlier := [m for m in kept if m <= open_month]:
             so_far = known.where((F.col("month") == max(earlier)) & (F.col("run") == kept[max(earlier)])).drop("month", "run")
 
     # One scan reduces all new purchases to one row per month and customer.

@@ -29,6 +29,17 @@ def test_monthly_runs_continue_from_their_state(spark, scratch, stop):
     assert canon(again.collect()) == both
 
 
+@pytest.mark.parametrize("share", [0.3, 0.6])
+def test_monthly_summaries_continue_from_new_arrivals_alone(spark, scratch, share):
+    path = data_dir("odd")
+    customers, purchases = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("customers", "purchases"))
+    cut = purchases.agg(F.percentile_approx("ingested_at", share)).first()[0]
+    folders = f"{scratch}/reports", f"{scratch}/state"
+    history.country_summary_history(customers, purchases.where(F.col("ingested_at") <= cut), *folders)
+    got = history.country_summary_history(customers, purchases.where(F.col("ingested_at") > cut), *folders)
+    assert canon(got.collect()) == canon(duck(path).execute(history.COUNTRY_SUMMARY_HISTORY_SQL).fetchall())
+
+
 def brute_silhouette(X, label):
     scores = []
     for i, x in enumerate(X):
