@@ -78,14 +78,31 @@ def _batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([], BATCH_SCHEMA) if stored is None else stored
 
 
+_SIGNATURES = "customers long, num_txns long, fingerprint decimal(38,0), batch string"
+#: Customers of one batch that one task writes; larger batches are written by several.
+CUSTOMERS_PER_TASK = 5_000_000
+
+
+def _applied(spark: SparkSession, root: str) -> dict:
+    """The stored signature of every batch applied so far; one small row per batch."""
+    signed = read_if_written(spark, f"{root}/signatures", _SIGNATURES)
+    return {} if signed is None else {r["batch"]: r for r in signed.collect()}
+
+
 def applied_batches(spark: SparkSession, root: str) -> set:
-    return {r[0] for r in _batches(spark, root).select("batch").distinct().collect()}
+    return set(_applied(spark, root))
+
+
+def _signatures(totals: DataFrame) -> DataFrame:
+    """Per batch its customers and purchases and a fingerprint of its customers' totals."""
+    print_ = F.sum(F.xxhash64("cust_id", "num_txns", "total_sum").cast("decimal(38,0)")).cast("decimal(38,0)")
+    return totals.groupBy("batch").agg(F.count(F.lit(1)).alias("customers"), F.sum("num_txns").alias("num_txns"),
+                                       print_.alias("fingerprint")).select("customers", "num_txns", "fingerprint", "batch")
 
 
-def _signatures(totals: DataFrame) -> dict:
-    """Per batch its number of purchases and a fingerprint of its customers' totals; one row per batch."""
-    print_ = F.sum(F.xxhash64("cust_id", "num_txns", "total_sum").cast("decimal(38,0)"))
-    return {r[0]: tuple(r)[1:] for r in totals.groupBy("batch").agg(F.sum("num_txns"), print_).collect()}
+def _put_batches(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` in place of what the batches they name held before."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
 def add_purchase_batches(root: str, purchases: DataFrame, batch_col: str = "batch", replace: bool = False) -> DataFrame:
@@ -102,14 +119,17 @@ def add_purchase_batches(root: str, purchases: DataFrame, batch_col: str = "batc
      .agg(F.count(F.lit(1)).alias("num_txns"), F.sum("total").cast(MONEY_SUM).alias("total_sum"))
      .select(*BATCH_SCHEMA.names).write.parquet(staged))
     totals = spark.read.schema(BATCH_SCHEMA).parquet(staged)
-    known, given = _signatures(_batches(spark, root)), _signatures(totals)
+    known, given = _applied(spark, root), {r["batch"]: r for r in _signatures(totals).collect()}
     changed = sorted(b for b in given if b in known and given[b] != known[b])
     if changed and not replace:
         raise ValueError(f"batches applied before came with other rows: {', '.join(changed[:5])}")
     fresh = sorted([b for b in given if b not in known] + changed)
     if fresh:
-        (totals.where(F.col("batch").isin(fresh)).repartition("batch").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/batches"))
+        tasks = max(given[b]["customers"] for b in fresh) // CUSTOMERS_PER_TASK + 1
+        part = F.pmod(F.xxhash64("cust_id"), F.lit(tasks))
+        _put_batches(totals.where(F.col("batch").isin(fresh)).repartition("batch", part), f"{root}/batches")
+        # Signed last: a batch whose writing stopped half way is not known and is written again.
+        _put_batches(spark.createDataFrame([given[b] for b in fresh], _SIGNATURES).coalesce(1), f"{root}/signatures")
     return _batches(spark, root).groupBy("cust_id").agg(
         F.sum("num_txns").cast("bigint").alias("num_txns"), F.sum("total_sum").cast(MONEY_SUM).alias("total_sum")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.operators.versions import customer_profile
 from ledgerkit.schemas import MONEY, MONEY_SUM
+from ledgerkit.session import stored
 
 ITEMS_CAP = 10
 TOTAL_BOUNDS = (0, 1000)
@@ -55,7 +56,8 @@ def _known_purchases(purchases: DataFrame) -> DataFrame:
 def require_known(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """``purchases`` unchanged, but evaluating it fails naming a customer id absent from ``customers``.
 
-    The check sits in a filter, so the optimizer cannot prune it.
+    The check sits in a filter, so the optimizer cannot prune it.  The reports check purchases already
+    reduced to one row per customer, so a customer with many purchases is one row in the join.
     """
     known = customers.select("cust_id").distinct().withColumn("_known", F.lit(True))
     checked = purchases.join(known, "cust_id", "left")
@@ -73,16 +75,19 @@ def _orphans(purchases: DataFrame, customers: DataFrame, on_orphan: str) -> Data
 
 
 def customer_summary_with_unknown(customers: DataFrame, purchases: DataFrame, items_cap: int | None = None,
-                                  on_orphan: str = "drop"):
+                                  on_orphan: str = "drop", store: bool = False):
     """The customer summary and, as a side output, purchases of unknown customers.
 
     Returns ``(summary, unknown)``; ``unknown`` has one row per customer id that
     occurs in purchases but not in customers, with its number of purchases.
     Both come from one full outer join of the profile with the per-customer stats.
+    With ``store`` the joined rows are written once and both outputs read them back.
     """
     profile = customer_profile(customers).select("cust_id", "name", "salary").withColumn("_known", F.lit(True))
-    stats = _known_purchases(_orphans(purchases, customers, on_orphan))
+    stats = _orphans(_known_purchases(purchases), customers, on_orphan)
     joined = profile.join(stats, "cust_id", "full")
+    if store:
+        joined = stored(joined, "customer_summary")
     min_items = F.col("min_items")
     if items_cap is not None:
         min_items = F.coalesce(F.least(min_items, F.lit(items_cap)), F.lit(items_cap))
@@ -114,10 +119,10 @@ def customer_summary_capped(customers: DataFrame, purchases: DataFrame) -> DataF
     return customer_summary(customers, purchases, items_cap=ITEMS_CAP)
 
 
-def _with_country(customers: DataFrame, purchases: DataFrame) -> DataFrame:
+def _with_country(customers: DataFrame, purchases: DataFrame, on_orphan: str = "drop") -> DataFrame:
     """Per-customer purchase stats of known customers with their last country."""
     countries = customer_profile(customers).select("cust_id", "country_code")
-    return _known_purchases(purchases).join(countries, "cust_id", "inner")
+    return _orphans(_known_purchases(purchases), customers, on_orphan).join(countries, "cust_id", "inner")
 
 
 def by_country(per_customer: DataFrame) -> DataFrame:
@@ -138,8 +143,7 @@ def country_summary(customers: DataFrame, purchases: DataFrame, bounds: tuple[in
     below 0.  Purchases of unknown customers are left out, or with
     ``on_orphan="error"`` fail the job.
     """
-    purchases = _orphans(purchases, customers, on_orphan)
-    grouped = by_country(_with_country(customers, purchases))
+    grouped = by_country(_with_country(customers, purchases, on_orphan))
     lo_total, hi_total = F.col("min_total"), F.col("max_total")
     if bounds is not None:
         low, high = (F.lit(b).cast(MONEY) for b in bounds)

@@ -15,7 +15,7 @@ from ledgerkit.operators import density, facts, history
 from ledgerkit.operators import kmeans as km
 from ledgerkit.operators import model_choice, quality, reports, versions
 from ledgerkit.sources.report_text import write_center_file
-from ledgerkit.sources.tables import read_customers, read_embeddings, read_points, read_purchases, read_seeds
+from ledgerkit.sources.tables import read_customers, read_embeddings, read_if_written, read_points, read_purchases, read_seeds
 from ledgerkit.session import work_dir
 
 
@@ -33,7 +33,7 @@ def run_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_customer_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The customer summary; purchases of unknown customers (ids and counts) are written as a side output."""
-    summary, unknown = reports.customer_summary_with_unknown(*_cp(spark, data_dir))
+    summary, unknown = reports.customer_summary_with_unknown(*_cp(spark, data_dir), store=True)
     unknown.write.parquet(folder or work_dir(spark, "unknown_customers"))
     return summary
 
@@ -178,10 +178,14 @@ def run_kmeans_fit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_kmeans_predict(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Fit from the seeds, save the model as a table, then label points from the saved model."""
+    """Fit from the seeds, save the model as a table, then label points from the saved model.
+
+    A model that an earlier run saved in ``folder`` is used as it is.
+    """
     seeds, coords = _seeded_points(spark, data_dir, keep=True)
     model_path = folder or work_dir(spark, "kmeans_model")
-    km.centers_frame(spark, km.fit(coords, seeds).centers).write.parquet(model_path)
+    if read_if_written(spark, model_path) is None:
+        km.centers_frame(spark, km.fit(coords, seeds).centers).write.parquet(model_path)
     model = km.collect_centers(spark.read.parquet(model_path))
     return km.assign(coords, model).select("point_id", "cluster_id", "dist2")
 
@@ -319,7 +323,7 @@ def run_kmeans_choose_k(spark: SparkSession, data_dir: str, folder: str | None =
     seeds, coords = _seeded_points(spark, data_dir, keep=True)
     scores, centers = model_choice.choose_k(coords, seeds)
     if centers is not None:
-        write_center_file(km.centers_frame(spark, centers), folder or work_dir(spark, "best_centers"))
+        write_center_file(km.centers_frame(spark, centers), folder or work_dir(spark, "best_centers"), mode="ignore")
     return scores
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerkit.operators import kmeans as km
 from ledgerkit.operators import reports
 from ledgerkit.operators.lookup import lookup
-from ledgerkit.session import work_dir
+from ledgerkit.session import stored, work_dir
 from ledgerkit.sources import landing
 from ledgerkit.sources import report_text as rt
 from ledgerkit.sources.tables import read_customers, read_if_written, read_purchases, read_raw_lines
@@ -69,6 +69,8 @@ def run_customer_totals_raw_keys(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _written(spark: SparkSession, lines: DataFrame, name: str, folder: str | None) -> DataFrame:
+    """Write the report text; the lines are computed once, for the report and the caller."""
+    lines = stored(lines, f"{name}_rows")
     rt.write_report(lines, folder or work_dir(spark, name))
     return lines
 
@@ -99,7 +101,7 @@ def run_centers_text(spark: SparkSession, data_dir: str, folder: str | None = No
 
     seeds, coords = _seeded_points(spark, data_dir, keep=True)
     centers = km.centers_frame(spark, km.fit(coords, seeds).centers)
-    rt.write_center_file(centers, folder or work_dir(spark, "centers_text"))
+    rt.write_center_file(centers, folder or work_dir(spark, "centers_text"), mode="ignore")
     return rt.center_lines(centers)
 
 
@@ -161,7 +163,7 @@ def _routed_pair(lines: DataFrame, cust_required, txn_required, stage_dir: str |
 def customer_summary_report(lines: DataFrame, stage_dir: str | None = None) -> ReportOutput:
     """Every customer of one folder with transaction count, total and smallest item count."""
     customers, purchases, bad = _routed_pair(lines, ("cust_id", "salary"), ("cust_id", "total", "num_items"), stage_dir)
-    summary, unknown = reports.customer_summary_with_unknown(customers, purchases)
+    summary, unknown = reports.customer_summary_with_unknown(customers, purchases, store=stage_dir is not None)
     return ReportOutput(summary, bad, unknown)
 
 
@@ -186,29 +188,33 @@ def write_report_job(out: ReportOutput, lines: DataFrame, out_dir: str) -> None:
 def run_country_range_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     root = folder or work_dir(spark, "country_range_report")
     out = country_range_report(read_raw_lines(spark, data_dir), stage_dir=f"{root}/parsed")
-    write_report_job(out, rt.country_range_lines(out.result), root)
-    return out.result
+    result = stored(out.result, "country_range_rows")
+    write_report_job(out, rt.country_range_lines(result), root)
+    return result
 
 
 def run_customer_totals_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     root = folder or work_dir(spark, "customer_totals_report")
     out = customer_totals_report(read_raw_lines(spark, data_dir), stage_dir=f"{root}/parsed")
-    write_report_job(out, rt.customer_totals_lines(out.result), root)
-    return out.result
+    result = stored(out.result, "customer_totals_rows")
+    write_report_job(out, rt.customer_totals_lines(result), root)
+    return result
 
 
 def run_customer_summary_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     root = folder or work_dir(spark, "customer_summary_report")
     out = customer_summary_report(read_raw_lines(spark, data_dir), stage_dir=f"{root}/parsed")
-    write_report_job(out, rt.customer_summary_lines(out.result), root)
-    return out.result
+    result = stored(out.result, "customer_summary_rows")
+    write_report_job(out, rt.customer_summary_lines(result), root)
+    return result
 
 
 def run_country_summary_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     root = folder or work_dir(spark, "country_summary_report")
     out = country_summary_report(read_raw_lines(spark, data_dir), stage_dir=f"{root}/parsed")
-    write_report_job(out, rt.country_summary_lines(out.result), root)
-    return out.result
+    result = stored(out.result, "country_summary_rows")
+    write_report_job(out, rt.country_summary_lines(result), root)
+    return result
 
 
 # ---------------------------------------------------------------- k-means job
@@ -247,37 +253,22 @@ def run_kmeans_job(spark: SparkSession, data_dir: str, folder: str | None = None
 # ---------------------------------------------------------------- landing load
 
 
-def _parse_all(lines: DataFrame) -> DataFrame:
-    """Every routed line parsed by its file's layout, in one wide frame with ``kind`` and ``ok``."""
-    routed = lines.withColumn("kind", landing.route_kind("path")).where(F.col("kind").isNotNull())
-    cust = landing.parse_customers(routed.where(F.col("kind") == "customer")).withColumn("kind", F.lit("customer"))
-    txn = landing.parse_transactions(routed.where(F.col("kind") == "transaction")).withColumn(
-        "kind", F.lit("transaction")
-    )
-    pts = landing.parse_points(routed.where(F.col("kind") == "point")).withColumn("kind", F.lit("point"))
-    seeds = landing.parse_points(routed.where(F.col("kind") == "seed")).withColumn("kind", F.lit("seed"))
-    vec = pts.unionByName(seeds)
-    txn = txn.withColumnRenamed("cust_id", "txn_cust_id")
-    return (
-        cust.unionByName(txn, allowMissingColumns=True)
-        .unionByName(vec, allowMissingColumns=True)
-        .withColumn("ok", F.col("reason").isNull())
-    )
-
-
 # Columns of each typed table as (parsed column, table column).
 TYPED_TABLES = {
-    "customer": [("cust_id", "cust_id"), ("name", "name"), ("age", "age"), ("country_code", "country_code"),
-                 ("salary", "salary")],
-    "transaction": [("txn_id", "txn_id"), ("txn_cust_id", "cust_id"), ("total", "total"), ("num_items", "num_items")],
-    "point": [("features", "features")],
-    "seed": [("features", "center")],
+    "customer": [(f"customer.{name}", name) for name, _, _ in landing.CUSTOMER_LAYOUT],
+    "transaction": [(f"transaction.{name}", name) for name, _, _ in landing.TRANSACTION_LAYOUT],
+    "point": [("vector.features", "features")],
+    "seed": [("vector.features", "center")],
 }
 
+#: Lines of one file that one task writes; larger files are written by several.
+LINES_PER_TASK = 5_000_000
+
 
 def _overwrite_partition(rows: DataFrame, path: str) -> None:
     """Replace only the ``load_id`` partitions present in ``rows``."""
-    rows.repartition("load_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path)
+    (rows.repartition("load_id", F.floor(F.col("line_no") / LINES_PER_TASK)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path))
 
 
 def load_landing(lines: DataFrame, target: str) -> DataFrame:
@@ -297,7 +288,7 @@ def load_landing(lines: DataFrame, target: str) -> DataFrame:
         done = manifest.select("path").distinct().withColumn("_loaded", F.lit(True))
         fresh = lookup(lines, done, "path", "left").where(F.col("_loaded").isNull()).drop("_loaded")
     staged_path = f"{target}/_staging/{uuid.uuid4().hex}"
-    _parse_all(fresh).write.parquet(staged_path)
+    landing.parse_routed(fresh).withColumn("ok", F.col("reason").isNull()).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path).withColumn("load_id", F.xxhash64("path"))
     for kind, cols in TYPED_TABLES.items():
         rows = staged.where((F.col("kind") == kind) & F.col("ok")).select(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.text import field, parse_amount, parse_integer, parse_vector, split_fields, trim_space
 from ledgerkit.operators.lookup import fits_broadcast
+from ledgerkit.session import stored
 
 # Path markers that route a file, checked in this order.
 CUSTOMER_MARK = "Customers"
@@ -34,6 +35,9 @@ CUSTOMER_LAYOUT = [("cust_id", 0, "bigint"), ("name", 1, "text"), ("age", 2, "in
                    ("country_code", 3, "int"), ("salary", 4, "amount")]
 TRANSACTION_LAYOUT = [("txn_id", 0, "bigint"), ("cust_id", 1, "bigint"), ("total", 2, "amount"),
                       ("num_items", 3, "int")]
+# Columns without which a line is set aside, unless a report asks for fewer.
+CUSTOMER_REQUIRED = ("cust_id", "age", "country_code", "salary")
+TRANSACTION_REQUIRED = ("txn_id", "cust_id", "total", "num_items")
 
 
 # ---------------------------------------------------------------- reading text files
@@ -48,19 +52,24 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     file block in order, so a line's position inside its block follows from the
     row id, and the lines of earlier blocks of the same file come from a small
     per-block count table.
+
+    The text is read once, into a table below the session's checkpoint folder.  How Spark
+    cuts files into blocks can change while a cluster grows or shrinks, so numbers
+    taken from one reading would not fit the lines of another.
     """
-    raw = (
+    raw = stored(
         spark.read.option("recursiveFileLookup", "true").text(path)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_row"),
             F.col("value").alias("line"),
-        )
+        ),
+        "landing_lines",
     )
     blocks = raw.groupBy("path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    blocks = stored(blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))), "landing_blocks")
     # One row per file block (about a million for 100 TB in 128 MB blocks): broadcast it
     # after measuring it, so the lines themselves are never shuffled.
     if fits_broadcast(blocks, BLOCK_TABLE_BYTES):
@@ -133,6 +142,20 @@ def _typed(fields: F.Column, pos: int, kind: str) -> F.Column:
     return parse_integer(raw, kind)
 
 
+def _first_failure(layout: Sequence[tuple[str, int, str]], required: Sequence[str], prefix: str = "") -> F.Column:
+    """Why a line with fields ``_f`` is unusable: the first required column that is missing or not typed."""
+    positions = {name: pos for name, pos, _ in layout}
+    kinds = {name: kind for name, _, kind in layout}
+    reason = F.lit(None).cast("string")
+    for name in required:
+        what = "an integer" if kinds[name] in ("int", "bigint") else "an amount" if kinds[name] == "amount" else "present"
+        check = F.when(F.size("_f") <= positions[name], F.lit(f"too few fields for {name}")).when(
+            F.col(prefix + name).isNull(), F.lit(f"{name} is not {what}")
+        )
+        reason = F.coalesce(reason, check)
+    return reason
+
+
 def parse_layout(lines: DataFrame, layout: Sequence[tuple[str, int, str]], required: Sequence[str]) -> DataFrame:
     """Split each line and type its fields; ``reason`` names the first required field that fails.
 
@@ -143,26 +166,14 @@ def parse_layout(lines: DataFrame, layout: Sequence[tuple[str, int, str]], requi
     fields = split_fields("line")
     cols = [_typed(F.col("_f"), pos, kind).alias(name) for name, pos, kind in layout]
     parsed = lines.select("path", "line_no", "line", fields.alias("_f")).select("path", "line_no", "line", "_f", *cols)
-    positions = {name: pos for name, pos, _ in layout}
-    kinds = {name: kind for name, _, kind in layout}
-    reason = None
-    for name in required:
-        missing = F.size("_f") <= positions[name]
-        what = "an integer" if kinds[name] in ("int", "bigint") else "an amount" if kinds[name] == "amount" else "present"
-        check = F.when(missing, F.lit(f"too few fields for {name}")).when(
-            F.col(name).isNull(), F.lit(f"{name} is not {what}")
-        )
-        reason = check if reason is None else F.coalesce(reason, check)
-    if reason is None:
-        reason = F.lit(None).cast("string")
-    return parsed.withColumn("reason", reason).drop("_f")
+    return parsed.withColumn("reason", _first_failure(layout, required)).drop("_f")
 
 
-def parse_customers(lines: DataFrame, required: Sequence[str] = ("cust_id", "age", "country_code", "salary")) -> DataFrame:
+def parse_customers(lines: DataFrame, required: Sequence[str] = CUSTOMER_REQUIRED) -> DataFrame:
     return parse_layout(lines, CUSTOMER_LAYOUT, required)
 
 
-def parse_transactions(lines: DataFrame, required: Sequence[str] = ("txn_id", "cust_id", "total", "num_items")) -> DataFrame:
+def parse_transactions(lines: DataFrame, required: Sequence[str] = TRANSACTION_REQUIRED) -> DataFrame:
     return parse_layout(lines, TRANSACTION_LAYOUT, required)
 
 
@@ -206,14 +217,32 @@ def scan_points(lines: DataFrame) -> DataFrame:
     return usable(parse_points(lines_of(lines, POINT_MARK)), ["features"])
 
 
+def parse_routed(lines: DataFrame, routes: Sequence[tuple[str, str]] = ROUTES) -> DataFrame:
+    """Every line of a routed file, parsed by its file's layout in one scan; other files are dropped.
+
+    Returns ``path, line_no, line, kind, reason`` and one struct of typed columns per layout
+    (``customer``, ``transaction``, ``vector``), null for lines of another kind.
+    """
+    routed = lines.select("path", "line_no", "line", route_kind("path", routes).alias("kind")).where("kind is not null")
+    is_vector = F.col("kind").isin("point", "seed")
+    fields = F.when(~is_vector, split_fields("line"))
+    parsed = routed.withColumn("_f", fields).withColumn("_v", F.when(is_vector, parse_vector("line")))
+    structs, reasons = [], F.when(is_vector & F.col("_v").isNull(), F.lit("not a list of finite numbers"))
+    for kind, layout in [("customer", CUSTOMER_LAYOUT), ("transaction", TRANSACTION_LAYOUT)]:
+        typed = F.struct(*[_typed(F.col("_f"), pos, how).alias(name) for name, pos, how in layout])
+        structs.append(F.when(F.col("kind") == kind, typed).alias(kind))
+    structs.append(F.when(is_vector, F.struct(F.col("_v").alias("features"))).alias("vector"))
+    parsed = parsed.select("path", "line_no", "line", "kind", "_f", "_v", *structs)
+    for kind, layout, required in [("customer", CUSTOMER_LAYOUT, CUSTOMER_REQUIRED),
+                                   ("transaction", TRANSACTION_LAYOUT, TRANSACTION_REQUIRED)]:
+        reasons = reasons.when(F.col("kind") == kind, _first_failure(layout, required, f"{kind}."))
+    return parsed.withColumn("reason", reasons).drop("_f", "_v")
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Every customer, transaction and point line that its file's layout cannot parse."""
-    kind = route_kind("path", ROUTES[:3])
-    routed = lines.withColumn("_kind", kind)
-    cust = quarantine(parse_customers(routed.where(F.col("_kind") == "customer")), "customer")
-    txn = quarantine(parse_transactions(routed.where(F.col("_kind") == "transaction")), "transaction")
-    pts = quarantine(parse_points(routed.where(F.col("_kind") == "point")), "point")
-    return cust.unionByName(txn).unionByName(pts).select("path", "line_no", "source", "line", "reason")
+    parsed = parse_routed(lines, ROUTES[:3]).where(F.col("reason").isNotNull())
+    return parsed.select("path", "line_no", F.col("kind").alias("source"), "line", "reason")
 
 
 # ---------------------------------------------------------------- center files

@@ -179,3 +179,16 @@ def test_text_file_readers(spark, scratch):
     assert sorted(r.features for r in pts.collect()) == [[1.0, 2.0], [3.0, 4.0]]
     seeds = landing.read_center_file(spark, os.path.join(root, "Seeds", "seeds.txt"))
     assert [(r.cluster_id, r.center) for r in seeds.orderBy("cluster_id").collect()] == [(1, [1.0, 2.0]), (2, [5.5, 6.0])]
+
+
+def test_landing_text_is_read_once_and_large_files_are_written_by_several_tasks(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/in/Customers")
+    with open(f"{scratch}/in/Customers/c.csv", "w") as file:
+        file.writelines(f"{k},A,3,4,5.00\n" for k in range(1, 41))
+    lines = landing.read_landing(spark, f"{scratch}/in")
+    assert "Format: Text" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.line_no, r.line.split(",")[0]) for r in lines.collect()) == [(k, str(k)) for k in range(1, 41)]
+    monkeypatch.setattr(text_jobs, "LINES_PER_TASK", 10)
+    text_jobs.load_landing(lines, f"{scratch}/tables")
+    assert len(spark.read.parquet(f"{scratch}/tables/customer").inputFiles()) > 1
+    assert spark.read.parquet(f"{scratch}/tables/customer").count() == 40
