@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.text import utc_day
 from ledgerkit.operators import density, facts, history
 from ledgerkit.operators import kmeans as km
-from ledgerkit.operators import model_choice, quality, reports, versions
+from ledgerkit.operators import mixture, model_choice, quality, reports, same_person, versions
 from ledgerkit.sources.report_text import write_center_file
 from ledgerkit.sources.tables import read_customers, read_embeddings, read_if_written, read_points, read_purchases, read_seeds
 from ledgerkit.session import work_dir
@@ -335,3 +335,15 @@ def run_purchase_facts(spark: SparkSession, data_dir: str, folder: str | None =
 def run_point_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density clusters of the two-dimensional points."""
     return density.density_clusters(km.materialize(km.point_coords(read_points(spark, data_dir), 2)))
+
+
+def run_soft_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping clusters of the points: weight, center and covariance of each, fitted from the seeds."""
+    seeds, coords = _seeded_points(spark, data_dir, keep=True)
+    model, history = mixture.fit_mixture(coords, seeds)
+    return model.frame(spark, history[-1] if history else 0.0)
+
+
+def run_same_person_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of customer ids that probably stand for one person."""
+    return same_person.same_person_customers(read_customers(spark, data_dir))

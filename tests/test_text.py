@@ -189,6 +189,8 @@ def test_landing_text_is_read_once_and_large_files_are_written_by_several_tasks(
     assert "Format: Text" not in lines._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.line_no, r.line.split(",")[0]) for r in lines.collect()) == [(k, str(k)) for k in range(1, 41)]
     monkeypatch.setattr(text_jobs, "LINES_PER_TASK", 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # it joins tasks as small as these
     text_jobs.load_landing(lines, f"{scratch}/tables")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(spark.read.parquet(f"{scratch}/tables/customer").inputFiles()) > 1
     assert spark.read.parquet(f"{scratch}/tables/customer").count() == 40
