@@ -25,6 +25,8 @@ SEED = 5
 COVERAGE = 0.5
 #: Benchmark text, in characters, that one pass over the documents looks for.
 BLOCK_CHARS = 16_000_000
+#: Pairs of equal seeds that a task lists for one document; beyond that it finds the same tiles without a list.
+LISTED_PAIRS = 1_000_000
 
 
 def seeds(words: np.ndarray) -> np.ndarray:
@@ -65,6 +67,64 @@ def tiles(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int]]:
     return found
 
 
+class Runs:
+    """All runs of words of a text that no tile has taken yet, by a running (Karp-Rabin) hash of their seeds."""
+
+    def __init__(self, seed: np.ndarray):
+        base = 0x9E3779B97F4A7C15
+        grown, undone = (np.cumprod(np.append(np.uint64(1), np.full(len(seed), b, np.uint64)), dtype=np.uint64)
+                         for b in (base, pow(base, -1, 1 << 64)))
+        self.sums = np.append(np.uint64(0), np.cumsum(seed * grown[:-1], dtype=np.uint64))
+        self.undone = undone
+        self.used = np.zeros(len(seed) + SEED - 1, bool)
+
+    def free(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and hashes of the free runs of so many words."""
+        taken = np.append(0, np.cumsum(self.used))
+        at = np.flatnonzero(taken[words:] == taken[:-words])
+        return at, (self.sums[at + words - SEED + 1] - self.sums[at]) * self.undone[at]
+
+    def is_free(self, start: int, words: int) -> bool:
+        """Whether a run is still free, given that no tile is shorter than it."""
+        return not (self.used[start] or self.used[start + words - 1])
+
+
+def tiles_by_length(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int]]:
+    """The tiles of :func:`tiles` from the seeds of both texts, without listing the pairs of equal seeds.
+
+    The longest run that both texts still share is found by halving, then all runs of that length are
+    marked.  Memory grows with the texts alone, also when one word repeats all through both.
+    """
+    mine, theirs, found = Runs(here), Runs(there), []
+    longest = min(len(mine.used), len(theirs.used))
+    while True:
+        low = SEED - 1
+        while low < longest:
+            middle = (low + longest + 1) // 2
+            if np.isin(theirs.free(middle)[1], mine.free(middle)[1]).any():
+                low = middle
+            else:
+                longest = middle - 1
+        if longest < SEED:
+            return found
+        at, hashes = mine.free(longest)
+        order = np.argsort(hashes, kind="stable")
+        at, hashes = at[order], hashes[order]
+        places, wanted = theirs.free(longest)
+        first, last = np.searchsorted(hashes, wanted), np.searchsorted(hashes, wanted, side="right")
+        tried: dict[int, int] = {}
+        for q, start, stop in zip(places.tolist(), first.tolist(), last.tolist(), strict=True):
+            k = tried.get(start, start)
+            while k < stop and theirs.is_free(q, longest):
+                p = int(at[k])
+                k += 1
+                if mine.is_free(p, longest):
+                    found.append((p, q, longest))
+                    mine.used[p : p + longest] = theirs.used[q : q + longest] = True
+            tried[start] = k
+        longest -= 1
+
+
 class Items:
     """Benchmark items indexed by their seeds."""
 
@@ -86,16 +146,33 @@ class Items:
         times = high - low
         if not times.any():
             return
+        if times.sum() > LISTED_PAIRS:
+            yield from self._repetitive_leaks(found, coverage)
+            return
         here = np.repeat(np.arange(len(found)), times)
         entry = np.arange(len(here)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
         for number in np.unique(self.item[entry]).tolist():
             own = self.item[entry] == number
             there = self.place[entry[own]]
-            if min(len(np.unique(there)) * SEED, self.sizes[number]) >= coverage * self.sizes[number]:
-                marked = tiles(here[own], there)
-                total = sum(n for _, _, n in marked)
-                if total >= coverage * self.sizes[number]:
-                    yield number, total, len(marked)
+            if self._enough(number, len(np.unique(there)) * SEED, coverage):
+                yield from self._leak(number, tiles(here[own], there), coverage)
+
+    def _repetitive_leaks(self, found: np.ndarray, coverage: float) -> Iterator[tuple[int, int, int]]:
+        """The same for a document that repeats seeds of the items so often that their pairs cannot be listed."""
+        shared = np.bincount(self.item[np.isin(self.seed, found)], minlength=len(self.sizes))
+        for number in np.flatnonzero(shared).tolist():
+            if self._enough(number, int(shared[number]) * SEED, coverage):
+                own = self.item == number
+                there = self.seed[own][np.argsort(self.place[own])]
+                yield from self._leak(number, tiles_by_length(found, there), coverage)
+
+    def _enough(self, number: int, words: int, coverage: float) -> bool:
+        return min(words, self.sizes[number]) >= coverage * self.sizes[number]
+
+    def _leak(self, number: int, marked: list[tuple[int, int, int]], coverage: float) -> Iterator[tuple[int, int, int]]:
+        total = sum(n for _, _, n in marked)
+        if self._enough(number, total, coverage):
+            yield number, total, len(marked)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, id_col: str = "doc_id",

@@ -25,6 +25,8 @@ from ledgerkit.llm.tables import arrow_map
 REMEMBERED_WORDS = 500_000
 #: Words merged together.
 WORDS_AT_ONCE = 50_000
+#: Bytes of a piece.  Words of more than two pieces are merged piece by piece.
+PIECE = 256
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -63,15 +65,10 @@ class Counter:
         self.last = np.array([vocab[s + end] for s in symbols], np.int64)
         self.known: dict[str, int] = {}
 
-    def merge(self, words: list[str]) -> np.ndarray:
-        """Number of symbols that survive in each word."""
-        encoded = [w.encode() for w in words]
-        counts = np.array([len(w) for w in encoded], np.int64)
-        raw = np.frombuffer(b"".join(encoded), np.uint8)
-        symbols, ends = self.inner[raw], np.cumsum(counts) - 1
-        symbols[ends] = self.last[raw[ends]]
-        word = np.repeat(np.arange(len(words)), counts)
-        while len(symbols) > 1:
+    def survivors(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the pairs of every word; returns the first place and the number of each symbol left, in order."""
+        place, done = np.arange(len(symbols)), []
+        while len(symbols):
             pairs = np.where(word[1:] == word[:-1], symbols[:-1] * self.size + symbols[1:], -1)
             at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
             rank = np.append(np.where(self.keys[at] == pairs, self.ranks[at], _NEVER), _NEVER)
@@ -79,6 +76,7 @@ class Counter:
             lengths = np.diff(np.append(starts, len(word)))
             least = np.repeat(np.minimum.reduceat(rank, starts), lengths)
             alive = least != _NEVER
+            done.append((place[~alive], symbols[~alive]))  # words that are finished leave
             chosen = np.flatnonzero(alive & (rank == least))
             if not len(chosen):
                 break
@@ -87,9 +85,62 @@ class Counter:
             run = np.maximum.accumulate(np.where(fresh, np.arange(len(chosen)), 0))
             chosen = chosen[(np.arange(len(chosen)) - run) % 2 == 0]
             symbols[chosen] = self.results[rank[chosen]]
-            counts -= np.bincount(word[chosen], minlength=len(words))
-            alive[chosen + 1] = False  # words that are finished leave too
-            symbols, word = symbols[alive], word[alive]
+            alive[chosen + 1] = False
+            symbols, word, place = symbols[alive], word[alive], place[alive]
+        places, left = (np.concatenate([np.zeros(0, np.int64), *part]) for part in zip(*done, strict=True)) if done else (place, symbols)
+        order = np.argsort(places)
+        return places[order], left[order]
+
+    def joined(self, symbols: np.ndarray) -> int:
+        """Number of symbols that survive in one long word, merged in pieces that are then joined in pairs.
+
+        Around each join a few symbols are merged anew, twice as many each time, until the outermost
+        ones come out as they were: then nothing beyond them changes either.
+        """
+        places, left = self.survivors(symbols.copy(), np.arange(len(symbols)) // PIECE)
+        step = PIECE
+        while step < len(symbols):
+            joins, reach, changed = np.arange(step, len(symbols), 2 * step), 4, []
+            first, middle, end = (np.searchsorted(places, p) for p in (joins - step, joins, joins + step))
+            while len(joins):
+                low, high = np.maximum(middle - reach, first), np.minimum(middle + reach, end)
+                bounds = np.append(places, len(symbols))
+                sizes = bounds[high] - bounds[low]
+                window = np.repeat(np.arange(len(joins)), sizes)
+                offset = np.cumsum(sizes) - sizes
+                source = np.arange(len(window)) - offset[window] + bounds[low][window]
+                at, fresh = self.survivors(symbols[source], window)
+                owner = window[at]
+                starts = np.searchsorted(owner, np.arange(len(joins)))
+                stops = np.append(starts[1:], len(owner))
+                same = (((low == first) | (fresh[starts] == left[low])) & ((high == end) | (fresh[stops - 1] == left[high - 1])))
+                kept = same[owner]
+                changed.append((low[same], high[same], source[at[kept]], fresh[kept]))
+                first, middle, end, joins = first[~same], middle[~same], end[~same], joins[~same]
+                reach *= 2
+            low, high, at, fresh = (np.concatenate(part) for part in zip(*changed, strict=True))
+            inside = np.zeros(len(places) + 1, np.int64)
+            np.add.at(inside, low, 1)
+            np.add.at(inside, high, -1)
+            outside = np.cumsum(inside)[:-1] == 0
+            places, left = np.append(places[outside], at), np.append(left[outside], fresh)
+            order = np.argsort(places)
+            places, left, step = places[order], left[order], 2 * step
+        return len(left)
+
+    def merge(self, words: list[str]) -> np.ndarray:
+        """Number of symbols that survive in each word."""
+        encoded = [w.encode() for w in words]
+        sizes = np.array([len(w) for w in encoded], np.int64)
+        raw = np.frombuffer(b"".join(encoded), np.uint8)
+        symbols, ends = self.inner[raw], np.cumsum(sizes)
+        symbols[ends - 1] = self.last[raw[ends - 1]]
+        word, long = np.repeat(np.arange(len(words)), sizes), sizes > 2 * PIECE
+        short = ~long[word]
+        word, part = word[short], symbols[short]
+        counts = np.bincount(word[self.survivors(part, word)[0]], minlength=len(words))
+        for k in np.flatnonzero(long).tolist():
+            counts[k] = self.joined(symbols[ends[k] - sizes[k] : ends[k]])
         return counts
 
     def learn(self, words: set[str]) -> None:

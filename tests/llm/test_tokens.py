@@ -71,6 +71,14 @@ def test_counts_equal_library(spark, monkeypatch, remembered):
     assert counter.count(texts) == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+def test_long_words_count_like_the_library():
+    rng = random.Random(3)
+    library, counter = Tokenizer.from_file(WORDS), token_counts.Counter(open(WORDS, encoding="utf-8").read())
+    words = ["".join(rng.choice(letters) for _ in range(size)) for letters in ["a", "ab", "éabc", "etaoinshr"]
+             for size in [1, 256, 512, 513, 1025, 5000, 200_000]] + ["ing" * 500, "the" * 371 + "t"]
+    assert counter.merge(words).tolist() == [len(library.encode(w, add_special_tokens=False).ids) for w in words]
+
+
 def test_count_columns(spark):
     docs = spark.createDataFrame([(1, "É a", 0), (1, None, 0), (None, "x " * 3000, 0)], "doc_id long, text string, n_bytes int")
     got = {(r.doc_id, r.n_bytes, r.n_tokens, r.over_limit) for r in token_counts.token_counts(docs, WORDS).collect()}
