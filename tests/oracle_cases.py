@@ -7,6 +7,8 @@ from ledgerkit.sources import landing, report_text
 from ledgerkit.streaming import jobs as stream_jobs
 
 CASES = {
+    "stream_country_summary_corrected": (
+        streams.run_stream_country_summary_corrected, stream_jobs.CORRECTED_COUNTRY_SUMMARY_SQL),
     "stream_customer_sessions": (streams.run_stream_customer_sessions, stream_jobs.CUSTOMER_SESSIONS_SQL),
     "purchase_facts": (jobs.run_purchase_facts, facts.PURCHASE_FACTS_SQL),
     "customers_in_country_range": (jobs.run_customers_in_country_range, reports.CUSTOMERS_IN_COUNTRY_RANGE_SQL),
