@@ -186,3 +186,9 @@ def test_random_init_and_minibatch_lower_the_cost(spark):
     assert len(start) == 10
     fitted = km.fit(pts, start, max_iter=20)
     assert km.kmeans_cost(pts, fitted.centers).first().cost < seed_cost
+
+
+def test_a_saved_model_is_used_again(spark, scratch):
+    path = data_dir("sf0.001")
+    first = sorted(jobs.run_kmeans_predict(spark, path, f"{scratch}/model").collect())
+    assert sorted(jobs.run_kmeans_predict(spark, path, f"{scratch}/model").collect()) == first
