@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.text import utc_day
-from ledgerkit.operators import density, facts, history
+from ledgerkit.operators import campaigns, density, facts, history
 from ledgerkit.operators import kmeans as km
 from ledgerkit.operators import mixture, model_choice, quality, reports, same_person, versions
 from ledgerkit.sources.report_text import write_center_file
@@ -347,3 +347,13 @@ def run_soft_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_same_person_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of customer ids that probably stand for one person."""
     return same_person.same_person_customers(read_customers(spark, data_dir))
+
+
+def run_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buying customer scored by how recently, how often and for how much they buy."""
+    return campaigns.customer_rfm(read_purchases(spark, data_dir))
+
+
+def run_customer_return_forecast(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Who buys in the latest month, forecast from what was known before it; the model and its error go below ``folder``."""
+    return campaigns.return_forecast(read_purchases(spark, data_dir), folder or work_dir(spark, "return_forecast"))

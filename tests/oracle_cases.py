@@ -1,12 +1,14 @@
 """Queries that have a DuckDB statement of their result, with that statement."""
 
-from ledgerkit.operators import facts, history, kmeans, quality, reports
+from ledgerkit.operators import campaigns, facts, history, kmeans, quality, reports
 from ledgerkit.plans import reports as jobs
 from ledgerkit.plans import streams, text_jobs
 from ledgerkit.sources import landing, report_text
 from ledgerkit.streaming import jobs as stream_jobs
 
 CASES = {
+    "customer_rfm": (jobs.run_customer_rfm, campaigns.CUSTOMER_RFM_SQL),
+    "stream_purchases_after_change": (streams.run_stream_purchases_after_change, stream_jobs.PURCHASES_AFTER_CHANGE_SQL),
     "stream_country_summary_corrected": (
         streams.run_stream_country_summary_corrected, stream_jobs.CORRECTED_COUNTRY_SUMMARY_SQL),
     "stream_customer_sessions": (streams.run_stream_customer_sessions, stream_jobs.CUSTOMER_SESSIONS_SQL),
