@@ -54,13 +54,14 @@ def close_names(names: DataFrame) -> DataFrame:
               .withColumn("edits", edits).withColumn("size", F.explode(F.expr("sequence(longer - edits, longer)")))
               .withColumn("p", part).where(f"{_FIRST} <= {_LAST}")
               .withColumn("start", F.explode(F.expr(f"sequence({_FIRST}, {_LAST})"))))
-    met = (_keys(shorter, _BEGIN, "name_id").join(_keys(longer, "start", "other_name_id"), "key")
+    # Spark judges tables by their files, before names are cut into parts, so it would broadcast far too many of them.
+    met = (_keys(shorter, _BEGIN, "name_id").join(_keys(longer, "start", "other_name_id").hint("merge"), "key")
            .where("name_id <> other_name_id")
            .select(F.least("name_id", "other_name_id").alias("name_id"), F.greatest("name_id", "other_name_id").alias("other_name_id"))
            .distinct())
     first, second = names.select("name_id", "name"), names.select(F.col("name_id").alias("other_name_id"), F.col("name").alias("other_name"))
     allowed = F.floor(F.greatest(F.length("name"), F.length("other_name")) / CHARACTERS_PER_EDIT)
-    return (met.join(first, "name_id").join(second, "other_name_id")
+    return (met.join(first.hint("merge"), "name_id").join(second.hint("merge"), "other_name_id")
             .select("name_id", "other_name_id", F.levenshtein("name", "other_name").alias("edits"), allowed.alias("allowed"))
             .where("edits <= allowed").drop("allowed"))
 
@@ -77,10 +78,10 @@ def same_person_customers(customers: DataFrame) -> DataFrame:
     people = stored(people, "people")
     # The smallest customer id of a name is its number.
     names = stored(people.groupBy("age", "name").agg(F.min("cust_id").alias("name_id")), "names")
-    bearers = people.join(names, ["age", "name"]).select("name_id", "cust_id")
+    bearers = people.join(names.hint("merge"), ["age", "name"]).select("name_id", "cust_id")
     others = bearers.select(F.col("name_id").alias("other_name_id"), F.col("cust_id").alias("other_id"))
-    equal = (bearers.join(others, F.col("name_id") == F.col("other_name_id")).where("cust_id < other_id")
+    equal = (bearers.join(others.hint("merge"), F.col("name_id") == F.col("other_name_id")).where("cust_id < other_id")
              .select("cust_id", "other_id", F.lit(0).alias("edits")))
-    close = close_names(names).join(bearers, "name_id").join(others, "other_name_id").select(
+    close = close_names(names).join(bearers.hint("merge"), "name_id").join(others.hint("merge"), "other_name_id").select(
         F.least("cust_id", "other_id").alias("cust_id"), F.greatest("cust_id", "other_id").alias("other_id"), "edits")
     return equal.unionByName(close)

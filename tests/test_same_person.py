@@ -40,3 +40,10 @@ def test_equals_all_pairs(spark):
             expected.add((a, b, edits(x, y)))
     found = [tuple(r) for r in got.collect()]
     assert len(found) == len(set(found)) and set(found) == expected and len({e for _, _, e in expected}) > 4
+
+
+def test_parts_of_names_are_not_broadcast(spark):
+    rows = [(k, f"a made-up name {k}", 40, "cust_1", k) for k in range(20)]
+    pairs = same_person_customers(spark.createDataFrame(rows, "cust_id long, name string, age int, src_file string, line_no long"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
