@@ -124,6 +124,16 @@ def test_stream_country_summary_and_orphans(spark, scratch):
     assert canon(orphans(spark).collect()) == canon(quality.orphan_purchases(customers, purchases).collect())
 
 
+@pytest.mark.parametrize("run", [streams.run_stream_orphan_purchases])
+def test_micro_batches_broadcast_nothing(spark, run):
+    folder = data_dir("sf0.001")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        assert run(spark, folder).count() > 0
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_late_rows_are_counted_apart(spark, scratch):
     day = datetime(2026, 1, 5, 10)
     rows = [(1, 1, D("10.00"), 1, day, day + timedelta(hours=1)),
