@@ -124,7 +124,7 @@ def test_stream_country_summary_and_orphans(spark, scratch):
     assert canon(orphans(spark).collect()) == canon(quality.orphan_purchases(customers, purchases).collect())
 
 
-@pytest.mark.parametrize("run", [streams.run_stream_orphan_purchases])
+@pytest.mark.parametrize("run", [streams.run_stream_orphan_purchases, streams.run_stream_country_summary_corrected])
 def test_micro_batches_broadcast_nothing(spark, run):
     folder = data_dir("sf0.001")
     spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
