@@ -64,6 +64,21 @@ def one_token_apart(plain: np.ndarray, placed: np.ndarray, size: np.ndarray) ->
     return (place < size) & (place * plain == placed)
 
 
+def others_but_one(path: np.ndarray, plain: np.ndarray, placed: np.ndarray, size: np.ndarray) -> pa.Array:
+    """For each half, a hash of the other half's ``size`` tokens without one of them, for every token left out.
+
+    ``plain`` is the sum of all tokens' hashes, ``placed`` that of each hash times its place.  Without the token at
+    a place, ``placed`` less the place times ``plain`` stays the same.  So lines under one half that differ in
+    one token at most have an equal hash, and others do not.
+    """
+    counts = size.astype(np.int64)
+    ends = np.cumsum(counts)
+    place = (np.arange(counts.sum()) - np.repeat(ends - counts, counts)).astype(np.uint64)
+    path, plain, placed = (np.repeat(x, counts) for x in (path, plain, placed))
+    found = mix(mix(path + place) ^ (placed - place * plain))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(found.view(np.int64)))
+
+
 def templates(raw: np.ndarray, offsets: np.ndarray, together: bool = False) -> tuple[tuple[np.ndarray, ...], Halves]:
     """All template paths of a slice of texts, (path hash, row, first byte, end byte), and their halves.
 
@@ -195,18 +210,23 @@ def repeated_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                          for name in ("whole", "plain", "placed", "size")}
                 yield {"template": np.append(paths, halves.path).view(np.int64), "doc": ids[start:stop][np.append(row, halves.row)], **extra}
 
-    @F.arrow_udf("boolean")
-    def same(plain: pa.Array, plain_there: pa.Array, placed: pa.Array, placed_there: pa.Array, size: pa.Array) -> pa.Array:
-        a, b, c, d, n = (x.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64) for x in (plain, plain_there, placed, placed_there, size))
-        return pa.array(one_token_apart(a - b, c - d, n))
+    @F.arrow_udf("array<long>")
+    def but_one(path: pa.Array, plain: pa.Array, placed: pa.Array, size: pa.Array) -> pa.Array:
+        return others_but_one(*(x.to_numpy(zero_copy_only=False).view(np.uint64) for x in (path, plain, placed, size)))
 
     rows = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     # Texts are parsed once to find each template's first document and once for the join: stored, the rows take more than the texts.
     held = arrow_map(rows, listed, "template long, doc long, whole long, plain long, placed long, size long")
-    first = held.groupBy("template").agg(F.min(F.struct("doc", "plain", "placed")).alias("first"), F.max("doc").alias("last"))
-    later = held.join(first.filter("first.doc < last").select("template", "first"), "template").filter("doc > first.doc")
-    alike = later.filter(F.col("whole").isNull() | same("plain", "first.plain", "placed", "first.placed", "size"))
-    return alike.groupBy("doc").agg(F.collect_set(F.coalesce("whole", "template")).alias("templates"))
+    # Only halves hold a whole line's path.  Those of equal lines alone are left out, as the lines themselves meet.
+    first = (held.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), (F.min("whole") < F.max("whole")).alias("mixed"))
+             .filter("first < last AND coalesce(mixed, true)").select("template", "first", "mixed"))
+    shared = written(held.join(first, "template").filter("mixed OR doc > first").drop("first", "mixed"), "shared-lines")
+    lines = shared.filter("whole IS NOT NULL").groupBy("template", "whole", "plain", "placed", "size").agg(F.min("doc").alias("doc"))
+    rest = lines.select("doc", "whole", F.explode(but_one("template", "plain", "placed", "size")).alias("rest"))
+    earlier = rest.groupBy("rest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last").drop("last")
+    alike = rest.join(earlier.hint("merge"), "rest").filter("doc > first").select("doc", F.col("whole").alias("template"))
+    return (shared.filter("whole IS NULL").select("doc", "template").unionByName(alike)
+            .groupBy("doc").agg(F.collect_set("template").alias("templates")))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
