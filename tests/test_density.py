@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,26 @@ def test_density_clusters(spark, monkeypatch, block, least):
     assert clusters(got) == all_pairs(rows, least=least)
 
 
+def test_few_distances_are_taken_between_crowded_blocks():
+    rng, n, square = np.random.default_rng(5), 2048, 100.0
+    at = [np.sort(rng.uniform(0, 7, (n, 1)), axis=0) + [k * 6.0, 0.0] for k in range(2)]
+    block = [{"cell_x": float(k), "cell_y": 0.0, "box": [*p.min(axis=0), *p.max(axis=0)], "xs": p[:, 0], "ys": p[:, 1],
+              "weights": np.ones(n, int), "ids": np.arange(n)} for k, p in enumerate(at)]
+    pairs = density.Pairs(pa.RecordBatch.from_pydict({"here": pa.array(block[:1]), "there": pa.array(block[1:])}))
+    inside, left = 0, []
+
+    def undecided(pair, m, n, near, far, a, b):
+        nonlocal inside
+        whole = far <= square
+        inside += ((a.end - a.start)[m[whole]] * (b.end - b.start)[n[whole]]).sum()
+        left.append(((near <= square) & ~whole).sum() * density.RUN_PLACES**2)
+        return (near <= square) & ~whole
+
+    found = sum(len(hit) for hit, *_ in pairs.close(np.array([0]), square, undecided))
+    assert inside + found == (((at[0][:, None] - at[1][None]) ** 2).sum(axis=2) <= square).sum()
+    assert left[-1] < n * n / 20
+
+
 def test_density_clusters_of_the_points_table(spark):
     points = km.point_coords(read_points(spark, data_dir("sf0.001")), 2)
     rows = [tuple(r) for r in points.select("point_id", "x0", "x1").collect()]
