purchase_facts: compute the version lookup and the renewed facts once

Symptom: An update of the purchase fact table read the purchases that had arrived about a dozen times and sorted rows that were unique already.
Evidence: With 3 million purchases, purchase_facts read 39.4 million rows, shuffled 843 MB and took 1150 CPU seconds a GB. Measuring the lookup table, finding hot keys and joining each computed the same tables again.
Fix: The versions by customer and day and the facts to renew are stored once. Joins with a table that is still empty are dropped, and merge_latest writes changes that are unique by key without a shuffle. A lookup beyond its broadcast limit always shuffles, also when the stored table has small files. A newer delivery of a purchase without an id now always replaces the stored one.
Effect: at 1 GB of input CPU 1638 -> 1250 s, shuffle 8.59 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 3.91 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 419 -> 336 MB; at 6 GB of input CPU 7266 -> 5021 s, shuffle 52.99 -> 33.37 GB, spill 0.00 -> 0.00 GB, read 30.32 -> 23.61 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1396 -> 1288 s, shuffle 8.25 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.81 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 419 -> 336 MB.

@@ -47,6 +47,7 @@ def with_valid_version(purchases: DataFrame, versions: DataFrame, broadcast_byte
     valid = (asked.unionByName(loaded).withColumn("valid", F.last("held", ignorenulls=True).over(so_far))
              .where("held is null and valid is not null")
              .select(F.concat_ws(" ", "cust_id", "at").alias("_day_of_customer"), "valid.*"))
+    valid = materialize(valid, "valid")  # the lookup measures it before it joins it
     keyed = purchases.withColumn("_day_of_customer", F.concat(F.col("cust_id").cast("string"), F.lit(" "), "_loaded_before"))
     return lookup(keyed, valid, "_day_of_customer", broadcast_bytes=broadcast_bytes).drop("_day_of_customer", "_loaded_before")
 
@@ -89,13 +90,15 @@ def update_purchase_facts(customers: DataFrame, purchases: DataFrame, folder: st
     stored = facts.select("txn_id", F.col("ingested_at").alias("_stored_at"))
     arrived = materialize(purchase_latest(purchases).join(stored, "txn_id", "left")
                           .where("_stored_at is null or ingested_at > _stored_at").select(*PURCHASE_COLUMNS), "arrived")
-    again = lookup(facts.select(*PURCHASE_COLUMNS), touched, "cust_id", "inner").join(arrived.select("txn_id"), "txn_id", "left_anti")
-    changed = arrived.unionByName(again)
+    ids = arrived.select(F.col("txn_id").alias("_arrived"))
+    again = lookup(facts.select(*PURCHASE_COLUMNS), touched, "cust_id", "inner").join(
+        ids, F.col("txn_id").eqNullSafe(F.col("_arrived")), "left_anti")
+    changed = arrived.unionByName(materialize(again, "again"))
     run = F.lit((facts.agg(F.max("run")).first()[0] or 0) + 1)
     if not changed.isEmpty():
-        merge_latest(f"{folder}/facts", with_valid_version(changed, current).withColumn("run", run).select(*_FACTS.names), ["txn_id"], ["run"])
+        merge_latest(f"{folder}/facts", with_valid_version(changed, current).withColumn("run", run).select(*_FACTS.names), ["txn_id"], ["run"], unique=True)
     if not loaded.isEmpty():
-        merge_latest(f"{folder}/versions", renumbered.withColumn("run", run).select(*_VERSIONS.names), ["cust_id", "version"], ["run"])
+        merge_latest(f"{folder}/versions", renumbered.withColumn("run", run).select(*_VERSIONS.names), ["cust_id", "version"], ["run"], unique=True)
     return read_purchase_facts(spark, folder)
 
 

@@ -76,4 +76,5 @@ def lookup(
     salts = salts.otherwise(F.lit(1))
     salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(*fact.columns), salts).cast("int"))
     salted_dim = dim.where(F.col(key).isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+    # Spark judges a stored dimension by its compressed files, so it might broadcast it in spite of its measured size.
+    return salted_fact.join(salted_dim.hint("merge"), [key, "_salt"], how).drop("_salt")

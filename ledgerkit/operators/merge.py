@@ -38,16 +38,19 @@ def _current(spark: SparkSession, root: str) -> tuple[int, str]:
 def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The table at ``root``, one row per key; empty before the first merge."""
     rows = read_if_written(spark, _current(spark, root)[1], schema)
-    return spark.createDataFrame([], schema) if rows is None else latest_by(rows, keys, order)
+    # The limit tells the optimizer that there are no rows, so that it drops joins with them.
+    return spark.createDataFrame([], schema).limit(0) if rows is None else latest_by(rows, keys, order)
 
 
-def merge_latest(root: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def merge_latest(root: str, changes: DataFrame, keys: Sequence[str], order: Sequence[str], unique: bool = False) -> DataFrame:
     """Upsert ``changes`` into the table at ``root``: per key the row greatest in ``order`` wins.
 
-    Nulls in the winning row are kept.  Returns the table after the merge.
+    Nulls in the winning row are kept.  ``unique`` changes have one row per key already and are written
+    without a shuffle.  Returns the table after the merge.
     """
     spark = changes.sparkSession
-    latest_by(changes, keys, order).write.mode("append").parquet(_current(spark, root)[1])
+    rows = changes if unique else latest_by(changes, keys, order)
+    rows.write.mode("append").parquet(_current(spark, root)[1])
     return read_latest(spark, root, changes.schema, keys, order)
 
 

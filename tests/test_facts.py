@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from comparing import canon, data_dir
 from ledgerkit.operators import facts
+from ledgerkit.operators.merge import merge_latest
 from ledgerkit.schemas import CUSTOMERS, PURCHASES
 from ledgerkit.sources.tables import read_customers, read_purchases
 
@@ -52,6 +53,32 @@ def test_updates_in_steps_equal_one_run(spark, scratch):
     assert {p: sorted(spark.read.parquet(f"{folder}/{p}/rows").inputFiles()) for p in before} == before
 
 
+def test_an_update_reads_its_purchases_once_to_look_versions_up(spark, scratch, monkeypatch):
+    plans = {}
+
+    def merge(root, changes, *rule, **options):
+        plans[root.rpartition("/")[2]] = changes._jdf.queryExecution().executedPlan().toString()
+        return merge_latest(root, changes, *rule, **options)
+
+    monkeypatch.setattr(facts, "merge_latest", merge)
+    loaded, bought = customers(spark, (1, 5, "cust_20260302_a.csv", 1)), purchases(spark, (10, 1, 1, 9), (11, 1, 2, 9))
+    assert version_of(facts.update_purchase_facts(loaded, bought, f"{scratch}/facts")) == {10: (None, None), 11: (1, 5)}
+    # What arrived, the stored purchases of changed customers, and the versions by customer and day.
+    assert plans["facts"].count("Scan parquet") == 3 and "Window" not in plans["facts"]
+
+
+def test_purchases_without_ids_and_customers_in_updates(spark, scratch):
+    folder = f"{scratch}/facts"
+    bought = purchases(spark, (None, 1, 2, 5), (None, 1, 3, 4), (12, None, 3, 4), (13, 1, 3, 4), (13, 1, 3, 4))
+    none = version_of(facts.update_purchase_facts(customers(spark), bought, folder))
+    assert none == {None: (None, None), 12: (None, None), 13: (None, None)}
+    # The customer's first file comes late, with a newer delivery of the purchase that has no id.
+    late = customers(spark, (1, 5, "cust_20260302_a.csv", 1), (None, 9, "cust_20260302_a.csv", 2))
+    got = facts.update_purchase_facts(late, purchases(spark, (None, 1, 1, 9)), folder)
+    assert got.count() == 3 and version_of(got) == {None: (None, None), 12: (None, None), 13: (1, 5)}
+    assert version_of(facts.update_purchase_facts(customers(spark), purchases(spark), folder)) == version_of(got)
+
+
 def test_a_hot_customer_spreads_over_tasks(spark):
     loaded = facts._numbered(customers(spark, (7, 1, "cust_20260301_a.csv", 1)))
     bought = purchases(spark, *((t, 7, 1 + t % 28, 30) for t in range(600)))

@@ -105,6 +105,13 @@ def test_salted_join_spreads_a_hot_customer(spark):
                 spark.conf.set(k, v)
 
 
+def test_a_stored_dimension_beyond_the_limit_is_not_broadcast(spark, scratch):
+    spark.range(50).selectExpr("id as cust_id", "id * 2 as v").write.parquet(f"{scratch}/dim")
+    joined = lookup.lookup(spark.range(100).selectExpr("id % 60 as cust_id"), spark.read.parquet(f"{scratch}/dim"), "cust_id", broadcast_bytes=0)
+    assert "SortMergeJoin" in plan(joined) and "Broadcast" not in plan(joined)
+    assert joined.count() == 100 and joined.where("v = cust_id * 2").count() == 90
+
+
 def test_no_job_uses_cross_products_or_python_rows(spark):
     from oracle_cases import CASES
 
