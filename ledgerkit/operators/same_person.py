same_person_customers: shuffle far fewer parts of names

Symptom: The search for nearly equal names shuffled over a hundred times the size of the customer table.
Evidence: For 204,172 customer rows, same_person_customers shuffled 505 MB and took 5494 CPU seconds a GB. 409 MB were 36 million parts of names, cut anew for every length the other name may have; most came from a thousand names of over 200 characters. Pairs that only share a part went through three more shuffles, and their number grows with the square of the table.
Fix: Parts are counted from the start or the end of a name, so one cut serves all lengths within reach. Names of up to 30 characters travel with their parts and are compared in that join. The ids that bear each name are stored once.
Effect: at 1 GB of input CPU 1400 -> 457 s, shuffle 5.55 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.34 GB, longest task 53 -> 6 s, peak JVM execution memory of a task 323 -> 235 MB; at 6 GB of input CPU 10057 -> 1409 s, shuffle 46.67 -> 5.43 GB, spill 44.52 -> 0.00 GB, read 1.65 -> 2.01 GB, longest task 368 -> 13 s, peak JVM execution memory of a task 1141 -> 302 MB; with hot keys, at 1 GB of input CPU 1405 -> 449 s, shuffle 5.55 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.34 GB, longest task 56 -> 6 s, peak JVM execution memory of a task 323 -> 235 MB.

@@ -2,7 +2,7 @@
 
 Names may differ by one edit for every ten characters of the longer one.  If a name is cut into one part
 more than the edits allowed, at least one part stands unchanged in any name that close, and only a few
-places away.  So names meet in a join on (age, lengths, part), and only names that share a part are compared.
+places away.  So names meet in a join on (age, cut, part), and only names that share a part are compared.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from ledgerkit.session import stored
 
 #: Characters of the longer name for each edit allowed.
 CHARACTERS_PER_EDIT = 10
+#: Names of up to so many characters are compared where their parts meet, so the shuffles carry no pairs that differ more.
+SHORT_NAME = 30
 
 
 def plain_name(name: str | F.Column) -> F.Column:
@@ -23,40 +25,45 @@ def plain_name(name: str | F.Column) -> F.Column:
     return F.trim(F.regexp_replace(F.lower(name), r"(?U)\s+", " "))
 
 
-# A shorter name of `size` characters and a longer one of `longer` allow `edits` edits and are cut into edits + 1
-# parts; part p stands at size * p div (edits + 1).  An edit before or after a part moves it by one place at most,
-# so part p, with p parts before it and edits - p after it, is looked for only that many places away.
-_BEGIN = "(size * p div (edits + 1))"
-_LENGTH = f"(size * (p + 1) div (edits + 1) - {_BEGIN})"
-_FIRST = f"greatest(0, {_BEGIN} - p, {_BEGIN} + longer - size - (edits - p))"
-_LAST = f"least(longer - {_LENGTH}, {_BEGIN} + p, {_BEGIN} + longer - size + (edits - p))"
+# Names of `longer` characters allow `edits` edits, and names within reach have longer - edits characters at least.
+# So many characters of both, rounded down so that names of similar lengths are cut alike, make edits + 1 parts:
+# the first half of the parts counts from the start of the name, the other half from its end.
+_EDITS = f"longer div {CHARACTERS_PER_EDIT}"
+_CUT = f"struct({_EDITS} as edits, (longer - {_EDITS}) div (({_EDITS} + 1) div 2) * (({_EDITS} + 1) div 2) as cut)"
+_BEGIN = "(cut * p div (edits + 1) + if(2 * p <= edits, 0, length(name) - cut))"
+_LENGTH = "(cut * (p + 1) div (edits + 1) - cut * p div (edits + 1))"
+# Some unchanged part p has at most p edits before it and edits - p after it, and each edit moves it by one place at most.
+_AWAY = "least(p, edits - p)"
 
 
-def _keys(cut: DataFrame, start: str, name_id: str) -> DataFrame:
-    """(key, name_id): a number for the part of a name that begins at ``start``; equal parts have equal keys."""
+def _keys(cut: DataFrame, start: str, prefix: str = "") -> DataFrame:
+    """(key, name_id, short_name): a number for the part of a name that begins at ``start``; equal parts have equal keys."""
     part = f"substring(name, int({start} + 1), int({_LENGTH}))"
-    return cut.select(F.expr(f"xxhash64(age, size, longer, p, {part})").alias("key"), F.col("name_id").alias(name_id))
+    return cut.select(F.expr(f"xxhash64(age, edits, cut, p, {part})").alias("key"), F.col("name_id").alias(f"{prefix}name_id"),
+                      F.when(F.length("name") <= SHORT_NAME, F.col("name")).alias(f"{prefix}short_name"))
 
 
 def close_names(names: DataFrame) -> DataFrame:
     """Pairs of different names of one age within the edits allowed: name_id, other_name_id, edits.
 
     ``names`` has one row per distinct (age, name), with a ``name_id``.  A name of n characters gives about
-    (n / 10) ** 3 / 2 parts to look for: one to four for usual names, some ten thousand for 300 characters.
+    (n / 10) ** 2 / 2 parts to look for: two to five for usual names, some five hundred for 300 characters.
     """
-    edits, part = F.expr(f"longer div {CHARACTERS_PER_EDIT}"), F.explode(F.expr("sequence(0L, edits)"))
-    longest = f"size * {CHARACTERS_PER_EDIT} div {CHARACTERS_PER_EDIT - 1}"
-    shorter = (names.withColumn("size", F.length("name").cast("long"))
-               .withColumn("longer", F.explode(F.expr(f"sequence(size, {longest})")))
-               .where(F.col("longer") >= CHARACTERS_PER_EDIT)  # shorter names allow no edit
-               .withColumn("edits", edits).withColumn("p", part))
-    longer = (names.withColumn("longer", F.length("name").cast("long")).where(F.col("longer") >= CHARACTERS_PER_EDIT)
-              .withColumn("edits", edits).withColumn("size", F.explode(F.expr("sequence(longer - edits, longer)")))
-              .withColumn("p", part).where(f"{_FIRST} <= {_LAST}")
-              .withColumn("start", F.explode(F.expr(f"sequence({_FIRST}, {_LAST})"))))
+    longest = f"length(name) * {CHARACTERS_PER_EDIT} div {CHARACTERS_PER_EDIT - 1}"
+    part = F.explode(F.expr("sequence(0L, edits)"))
+    # Names under CHARACTERS_PER_EDIT characters allow no edit.
+    shorter = (names.where(f"{longest} >= {CHARACTERS_PER_EDIT}")
+               .withColumn("longer", F.expr(f"sequence(greatest(length(name), {CHARACTERS_PER_EDIT}), int({longest}))"))
+               .select("*", F.expr(f"inline(array_distinct(transform(longer, longer -> {_CUT})))")).withColumn("p", part))
+    longer = (names.withColumn("longer", F.length("name")).where(F.col("longer") >= CHARACTERS_PER_EDIT)
+              .select("*", F.expr(f"inline(array({_CUT}))")).withColumn("p", part)
+              .withColumn("start", F.explode(F.expr(f"sequence({_BEGIN} - {_AWAY}, {_BEGIN} + {_AWAY})"))))
     # Spark judges tables by their files, before names are cut into parts, so it would broadcast far too many of them.
-    met = (_keys(shorter, _BEGIN, "name_id").join(_keys(longer, "start", "other_name_id").hint("merge"), "key")
+    allowed_here = f"greatest(length(short_name), length(other_short_name)) div {CHARACTERS_PER_EDIT}"
+    met = (_keys(shorter, _BEGIN).join(_keys(longer, "start", "other_").hint("merge"), "key")
            .where("name_id <> other_name_id")
+           .where("short_name is null or other_short_name is null"
+                  f" or levenshtein(short_name, other_short_name, int({allowed_here})) >= 0")  # -1: more edits than allowed
            .select(F.least("name_id", "other_name_id").alias("name_id"), F.greatest("name_id", "other_name_id").alias("other_name_id"))
            .distinct())
     first, second = names.select("name_id", "name"), names.select(F.col("name_id").alias("other_name_id"), F.col("name").alias("other_name"))
@@ -78,7 +85,7 @@ def same_person_customers(customers: DataFrame) -> DataFrame:
     people = stored(people, "people")
     # The smallest customer id of a name is its number.
     names = stored(people.groupBy("age", "name").agg(F.min("cust_id").alias("name_id")), "names")
-    bearers = people.join(names.hint("merge"), ["age", "name"]).select("name_id", "cust_id")
+    bearers = stored(people.join(names.hint("merge"), ["age", "name"]).select("name_id", "cust_id"), "bearers")
     others = bearers.select(F.col("name_id").alias("other_name_id"), F.col("cust_id").alias("other_id"))
     equal = (bearers.join(others.hint("merge"), F.col("name_id") == F.col("other_name_id")).where("cust_id < other_id")
              .select("cust_id", "other_id", F.lit(0).alias("edits")))

@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+from ledgerkit.operators import same_person
 from ledgerkit.operators.same_person import same_person_customers
 
 
@@ -47,3 +48,15 @@ def test_parts_of_names_are_not_broadcast(spark):
     pairs = same_person_customers(spark.createDataFrame(rows, "cust_id long, name string, age int, src_file string, line_no long"))
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    # Short names that differ too much are dropped in the join of their parts.
+    assert re.search(r"SortMergeJoin \[key.*levenshtein", plan)
+
+
+def test_long_names_give_few_parts(spark, monkeypatch):
+    made, keys = [], same_person._keys
+    monkeypatch.setattr(same_person, "_keys", lambda *a: made.append(keys(*a)) or made[-1])
+    name = "".join(random.Random(3).choices("abcdefgh", k=300))  # a made-up name, and one with 30 edits
+    near = "".join("x" if k % 10 == 5 else c for k, c in enumerate(name))
+    names = spark.createDataFrame([(1, 40, name), (2, 40, near)], "name_id long, age int, name string")
+    assert [tuple(r) for r in same_person.close_names(names).collect()] == [(1, 2, 30)]
+    assert sum(parts.count() for parts in made) < 2 * 1000
